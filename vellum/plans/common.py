@@ -92,10 +92,28 @@ def attach_rows(intake: Intake, layout: DataFrame) -> DataFrame:
 
 
 def default_clock(intake: Intake) -> datetime:
-    """The run clock when none is given: the latest landing time, to the second."""
-    row = intake.files.agg(F.max(F.date_trunc("second", "landed_at")).alias("t")).first()
-    return row["t"] or datetime(2020, 1, 1)
+    """The run clock when none is given: the latest landing time, to the second.
+
+    One scalar aggregate, computed once per intake.
+    """
+    cached = getattr(intake, "_default_clock", None)
+    if cached is None:
+        row = intake.files.agg(
+            F.date_format(F.max("landed_at"), "yyyy-MM-dd HH:mm:ss").alias("t")).first()
+        cached = datetime.strptime(row["t"], "%Y-%m-%d %H:%M:%S") if row["t"] else datetime(2020, 1, 1)
+        intake._default_clock = cached
+    return cached
+
+
+def ungated(layout: DataFrame) -> DataFrame:
+    """The same layout with the header gate ignored (for per-cell views)."""
+    return layout.withColumn("passed", F.lit(True))
+
+
+def timestamp_lit(t: datetime) -> Column:
+    """A naive datetime read as UTC, independent of the Python process zone."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
 def clock_lit(clock: datetime | None, intake: Intake) -> Column:
-    return F.lit(clock if clock is not None else default_clock(intake)).cast("timestamp")
+    return timestamp_lit(clock if clock is not None else default_clock(intake))
