@@ -29,12 +29,14 @@ from vellum.operators.sequence import ordinal_within
 from vellum.plans import gold as G
 from vellum.plans import identity as ID
 from vellum.plans import loaders as L
+from vellum.plans import marts as MT
 from vellum.plans import monitor as M
 from vellum.plans import runs as R
 from vellum.plans.common import default_clock, files_are_small, per_file, ungated
 from vellum.session import scratch_path
 from vellum.sinks import Warehouse, batch_id_of, check_required
 from vellum.sources.events import normalize_events
+from vellum.functions.sentiment import score_unlabelled
 from vellum.sources.intake import Intake
 
 
@@ -637,3 +639,220 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
 def normalize_file_events(spark: SparkSession, root: str) -> DataFrame:
     """One row per notification id with bucket and object name, earliest delivery."""
     return normalize_events(_intake(spark, root).events)
+
+
+# ---------------------------------------------------------------------------
+# Marts
+# ---------------------------------------------------------------------------
+
+def _scores_with_landing(it: Intake) -> DataFrame:
+    j = L.scores_judged(it)
+    return j.where("accepted").select(*L.SCORES_COLUMNS, "landed_at")
+
+
+def _resolved(it: Intake, pipeline: str) -> DataFrame:
+    clock = default_clock(it)
+    rows = _identifier_rows(it, clock).where(F.col("pipeline") == pipeline)
+    return ID.resolve_learner(rows, _current_identities(it, clock))
+
+
+def expand_multi_field(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows of field 'Both' as one row per programme field."""
+    return MT.expand_multi_field(L.silver_scores(L.scores_judged(_intake(spark, root))))
+
+
+def _fact_scores(it: Intake) -> DataFrame:
+    return MT.fact_scores(_scores_with_landing(it), _resolved(it, "scores"), G.build_dim_field(it.spark))
+
+
+def fact_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score fact per learner, cohort month and field; stored partitioned by cohort."""
+    it = _intake(spark, root)
+    fact = _fact_scores(it)
+    path = scratch_path(spark, "fact_scores")
+    fact.write.partitionBy("cohort_id").parquet(path)
+    return spark.read.parquet(path).select("learner_id", "cohort_id", "field_id", "quiz_score", "quiz_pct",
+                                           "ka_score", "learning_minutes", "n_rows")
+
+
+def scores_v1(spark: SparkSession, root: str) -> DataFrame:
+    """Relative score, total score and rank within cohort and field."""
+    return MT.scores_v1(_fact_scores(_intake(spark, root)))
+
+
+def fact_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Latest activity snapshot per learner with a weighted composite."""
+    it = _intake(spark, root)
+    act = L.activity_judged(it).where("accepted").select(*L.ACTIVITY_COLUMNS, "landed_at")
+    return MT.fact_engagement(act, _resolved(it, "activity"))
+
+
+def fact_feedback(spark: SparkSession, root: str) -> DataFrame:
+    return MT.fact_feedback(L.silver_feedback(L.feedback_judged(_intake(spark, root))))
+
+
+def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment of feedback text without a supplied label (default word-list scorer)."""
+    fb = L.silver_feedback(L.feedback_judged(_intake(spark, root)))
+    return score_unlabelled(fb).select("feedback_id", "file_id", "row_idx", "sentiment_score",
+                                       "sentiment_label", "model_version")
+
+
+def pivot_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    it = _intake(spark, root)
+    return MT.pivot_sentiment(it, L.feedback_layout(it))
+
+
+def standardize_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Yes/no answers as 1/0 and repaired escapes (follow and training-time questions)."""
+    it = _intake(spark, root)
+    from vellum.plans.common import cell
+    reg_lay = L.registration_layout(it).where(F.col("linkedin_pos").isNotNull())
+    reg = (it.rows.join(per_file(reg_lay.where("readable").select("file_id", "linkedin_pos"), it), "file_id")
+           .select("file_id", "row_idx", cell("linkedin_pos").alias("answer_cell")))
+    fb_lay = L.feedback_layout(it).where(F.col("readable") & (F.col("time_q_pos") >= 0))
+    fb = (it.rows.join(per_file(fb_lay.select("file_id", "time_q_pos"), it), "file_id")
+          .select("file_id", "row_idx", cell("time_q_pos").alias("answer_cell")))
+    return MT.standardize_answers(reg, fb)
+
+
+def strict_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Score and activity number cells that are present but unparseable."""
+    it = _intake(spark, root)
+    from vellum.plans.common import cell
+    sj = L.scores_judged(it).where("accepted")
+    lay = L.scores_layout(it).select("file_id", "quiz_pos", "quiz_pct_pos", "ka_pos", "minutes_pos")
+    sc = (sj.select("file_id", "row_idx", "cells").join(per_file(lay, it), "file_id")
+          .select("file_id", "row_idx", cell("quiz_pos").alias("quiz_score_raw"),
+                  cell("quiz_pct_pos").alias("quiz_pct_raw"), cell("ka_pos").alias("ka_score_raw"),
+                  cell("minutes_pos").alias("learning_minutes_raw")))
+    act = L.activity_judged(it).where("accepted")
+    return (MT.strict_validation(sc, "scores", ["quiz_score", "quiz_pct", "ka_score", "learning_minutes"])
+            .unionByName(MT.strict_validation(act, "activity", L.ACTIVITY_COUNTER_NAMES)))
+
+
+def cohort_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return MT.cohort_conversion(_intake(spark, root))
+
+
+def fact_web_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return MT.fact_web_traffic(_intake(spark, root))
+
+
+def ingest_social_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return MT.ingest_social_metrics(_intake(spark, root))
+
+
+def ingest_video_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return MT.ingest_video_metrics(_intake(spark, root))
+
+
+def fact_marketing_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Daily reach per channel, content and campaign across social, video and web."""
+    return MT.marketing_reach(_intake(spark, root), grain="day")
+
+
+def reach_to_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly reach next to the registrations of the cohort window holding it."""
+    it = _intake(spark, root)
+    regs = _registrations(it)
+    return MT.reach_to_registrations(MT.marketing_reach(it), regs, G.build_dim_cohort(regs))
+
+
+def audience_views(spark: SparkSession, root: str) -> DataFrame:
+    """The public, aggregate-only view: enrolments per field and cohort.
+
+    The admin, marketing and board views are in :mod:`vellum.plans.views`.
+    """
+    from vellum.plans.views import audience_views as views
+    it = _intake(spark, root)
+    return views(_registrations(it), spark)["public"]
+
+
+# ---------------------------------------------------------------------------
+# Scans and streams
+# ---------------------------------------------------------------------------
+
+def scan_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write every readable CSV object as a real CSV file, then read them all
+    back in one positional scan."""
+    from vellum.sources.csv_scan import scan_csv_exports, write_csv_exports
+    it = _intake(spark, root)
+    files = it.files.where(F.lower("object_name").endswith(".csv") & F.col("header").isNotNull()
+                           & F.col("read_error").isNull()).select("file_id", "header")
+    rows = it.rows.join(per_file(files.select("file_id"), it), "file_id")
+    path = scratch_path(spark, "csv")
+    write_csv_exports(files, rows, path)
+    width = (files.select(F.size("header").alias("w"))
+             .unionByName(rows.select(F.size("cells").alias("w")))
+             .agg(F.max("w")).first()[0]) or 1
+    return scan_csv_exports(spark, path, int(width))
+
+
+def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Write every readable workbook object as an .xlsx file, then read the
+    first sheet of all of them back into the positional Bronze frame."""
+    from vellum.sources.workbooks import scan_workbooks as scan, write_workbooks
+    it = _intake(spark, root)
+    files = it.files.where(F.lower("object_name").endswith(".xlsx") & F.col("header").isNotNull()
+                           & F.col("read_error").isNull()).select("file_id", "header")
+    rows = it.rows.join(per_file(files.select("file_id"), it), "file_id")
+    path = scratch_path(spark, "xlsx")
+    write_workbooks(files, rows, path)
+    return scan(spark, path)
+
+
+def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Notifications as a stream in delivery order, stopped once and resumed
+    from the checkpoint; the final table keeps one row per notification."""
+    from vellum.streaming.ingest import dedup_events_stream, read_events_table, stage_by_time
+    it = _intake(spark, root)
+    base = scratch_path(spark, "events-stream")
+    arrivals = f"{base}/arrivals"
+    stage_by_time(it.events, "received_at", arrivals)
+    table, checkpoint = f"{base}/table", f"{base}/checkpoint"
+    dedup_events_stream(spark, arrivals, table, checkpoint, max_batches=3)
+    dedup_events_stream(spark, arrivals, table, checkpoint)
+    return read_events_table(spark, table)
+
+
+def stream_ingest_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed objects as a stream in landing order feeding the four loaders,
+    stopped once and resumed; returns the run rows each object produced."""
+    from vellum.streaming.ingest import ingest_files_stream, stage_by_time
+    it = _intake(spark, root)
+    base = scratch_path(spark, "files-stream")
+    arrivals = f"{base}/arrivals"
+    stage_by_time(it.files, "landed_at", arrivals)
+    wh = Warehouse(spark, f"{base}/warehouse")
+    clock = default_clock(it)
+    checkpoint = f"{base}/checkpoint"
+    ingest_files_stream(it, arrivals, wh, checkpoint, clock, max_batches=3)
+    ingest_files_stream(it, arrivals, wh, checkpoint, clock)
+    log = wh.read("pipeline_run_log")
+    ids = it.files.select("file_id", source_uri().alias("source"))
+    return (log.join(per_file(ids, it), "source")
+            .select("pipeline", "file_id", "status", "row_count"))
+
+
+def ingest_from_events(spark: SparkSession, root: str) -> DataFrame:
+    """Load the uploads that notifications refer to, once per upload."""
+    it = _intake(spark, root)
+    events = normalize_events(it.events)
+    files = it.files.select("file_id", "bucket", "object_name", "landed_at")
+    cand = events.join(per_file(files, it), ["bucket", "object_name"])
+    within = F.col("landed_at") <= F.col("received_at") + F.expr("INTERVAL 1 HOUR")
+    picked = (cand.groupBy("event_id")
+              .agg(F.max(F.when(within, F.struct("landed_at", "file_id"))).alias("late"),
+                   F.min(F.struct("landed_at", "file_id")).alias("early"))
+              .select(F.coalesce(F.col("late.file_id"), F.col("early.file_id")).alias("file_id"))
+              .distinct())
+    status = R.run_status(it)
+    return (status.join(per_file(picked, it), "file_id", "left_semi")
+            .select("pipeline", "file_id", "status", "row_count", "error_count"))
+
+
+def incremental_gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All seven Gold tables after the incremental update."""
+    from vellum.plans.incremental import incremental_update
+    return incremental_update(_intake(spark, root)).tables()

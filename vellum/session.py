@@ -48,11 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
     setting is read from the session and never invented: a cluster names it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    if path:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(path)
+        return path
+    ctx_dir = spark.sparkContext.getCheckpointDir()
+    if ctx_dir:
+        # setCheckpointDir adds a per-application folder; write beside it.
+        return os.path.dirname(ctx_dir.rstrip("/"))
+    raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
