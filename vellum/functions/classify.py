@@ -125,3 +125,39 @@ def has_activity_hint(path: Column | str, hints: Sequence[str] = ACTIVITY_HINTS)
     for h in hints:
         cond = p.contains(h) if cond is None else (cond | p.contains(h))
     return cond
+
+
+# Reference SQL (DuckDB dialect) for the path-derived labels.
+PROGRAM_FROM_PATH_SQL = """
+WITH b AS (
+  SELECT file_id,
+         trim(regexp_replace(lower(replace(replace(replace(regexp_extract(object_name, '[^/]*$'),
+              '.xlsx', ''), '.xls', ''), '.csv', '')), '[^a-z0-9]+', '_', 'g'), '_') AS norm
+  FROM landed_files
+  WHERE starts_with(object_name, 'forms/')
+    AND (ends_with(object_name, '.csv') OR ends_with(object_name, '.xlsx') OR ends_with(object_name, '.xls')))
+SELECT file_id,
+  CASE WHEN contains(norm, 'engineering') AND contains(norm, 'basics') THEN 'Engineering_Basics'
+       WHEN contains(norm, 'medicine') AND contains(norm, 'basics') THEN 'Medicine_Basics'
+       WHEN (list_contains(string_split(norm, '_'), 'se') AND contains(norm, 'basics'))
+         OR (contains(norm, 'software') AND (contains(norm, 'engineering') OR contains(norm, 'basics')))
+         THEN 'SE_Basics'
+       WHEN contains(norm, 'law') AND contains(norm, 'basics') THEN 'Law_Basics'
+       ELSE 'Other' END AS program_selection
+FROM b
+"""
+
+FEEDBACK_TYPE_FROM_PATH_SQL = """
+WITH b AS (
+  SELECT file_id, lower(regexp_extract(object_name, '[^/]*$')) AS name
+  FROM landed_files
+  WHERE starts_with(lower(object_name), 'feedback/')
+    AND (ends_with(lower(object_name), '.csv') OR ends_with(lower(object_name), '.xlsx')
+         OR ends_with(lower(object_name), '.xls')))
+SELECT file_id,
+  CASE WHEN contains(name, 'session') AND contains(name, 'feedback') THEN 'expert'
+       WHEN contains(name, 'mentor') THEN 'mentor'
+       WHEN contains(name, 'trainee') THEN 'trainee'
+       ELSE 'expert' END AS feedback_type
+FROM b
+"""

@@ -64,9 +64,11 @@ def with_header_keys(files: DataFrame) -> DataFrame:
     """Add ``hdr`` (cleaned headers), ``hkey`` (lower-cased) and ``hkey_us``
     (lower-cased, underscores read as spaces)."""
     hdr = F.transform("header", lambda h: clean_header(h))
-    return (files.withColumn("hdr", hdr)
-            .withColumn("hkey", F.transform("hdr", lambda h: F.lower(h)))
-            .withColumn("hkey_us", F.transform("hkey", lambda h: F.replace(h, F.lit("_"), F.lit(" ")))))
+    keyed = files.withColumn("hdr", hdr)
+    return keyed.withColumns({
+        "hkey": F.transform("hdr", lambda h: F.lower(h)),
+        "hkey_us": F.transform("hdr", lambda h: F.replace(F.lower(h), F.lit("_"), F.lit(" "))),
+    })
 
 
 def position_of(arr: Column | str, value: str) -> Column:

@@ -83,3 +83,33 @@ def routed(files: DataFrame, pipeline: str, decision: str = "accept") -> DataFra
 def source_uri(bucket: str = "bucket", name: str = "object_name") -> Column:
     """``gs://bucket/object_name`` as the audit log and Silver lineage record it."""
     return F.concat(F.lit("gs://"), F.col(bucket), F.lit("/"), F.col(name))
+
+
+# Reference SQL (DuckDB dialect) for routing and the replay check.
+ROUTE_FILES_SQL = """
+WITH f AS (
+  SELECT file_id, object_name, lower(object_name) AS low,
+         (lower(object_name) LIKE '%learner_activity%' OR lower(object_name) LIKE '%khan%'
+          OR lower(object_name) LIKE '%ka_activity%' OR lower(object_name) LIKE '%all_assignments%') AS hint
+  FROM landed_files)
+SELECT file_id, 'registrations' AS pipeline, 'accept' AS decision FROM f
+ WHERE starts_with(object_name, 'forms/')
+   AND (ends_with(object_name, '.csv') OR ends_with(object_name, '.xlsx') OR ends_with(object_name, '.xls'))
+UNION ALL
+SELECT file_id, 'scores', CASE WHEN hint THEN 'skip' ELSE 'accept' END FROM f
+ WHERE starts_with(object_name, 'scores/') AND ends_with(object_name, '.csv')
+UNION ALL
+SELECT file_id, 'activity', 'accept' FROM f WHERE ends_with(object_name, '.csv') AND hint
+UNION ALL
+SELECT file_id, 'feedback', 'accept' FROM f
+ WHERE starts_with(low, 'feedback/') AND (ends_with(low, '.csv') OR ends_with(low, '.xlsx') OR ends_with(low, '.xls'))
+"""
+
+SKIP_PROCESSED_SQL = """
+WITH routed AS (""" + ROUTE_FILES_SQL + """)
+SELECT r.pipeline, r.file_id
+FROM routed r JOIN landed_files f USING (file_id)
+WHERE r.decision = 'accept'
+  AND NOT EXISTS (SELECT 1 FROM run_history h
+                  WHERE h.status = 'SUCCESS' AND h.source = 'gs://' || f.bucket || '/' || f.object_name)
+"""

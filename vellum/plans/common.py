@@ -46,13 +46,28 @@ def per_file(df: DataFrame, intake: Intake) -> DataFrame:
     return F.broadcast(df) if files_are_small(intake) else df
 
 
-def base_layout(intake: Intake, pipeline: str, decision: str = "accept") -> DataFrame:
-    """Routed files of one loader with lineage, readability and header keys."""
+def memo(intake: Intake, key: tuple, build):
+    """Build a frame once per intake (one query) and reuse it.
+
+    Reusing the same DataFrame object keeps the plan small and lets Spark
+    reuse identical exchanges inside one query.
+    """
+    cache = intake.__dict__.setdefault("_frames", {})
+    if key not in cache:
+        cache[key] = build()
+    return cache[key]
+
+
+def base_layout(intake: Intake, pipeline: str, decision: str = "accept",
+                extra: dict[str, Column] | None = None) -> DataFrame:
+    """Routed files of one loader with lineage, readability, header keys and
+    ``extra`` columns, built in two projections."""
     f = routed(intake.files.select(*FILE_COLUMNS), pipeline, decision)
     f = with_header_keys(f)
-    return (f.withColumn("pipeline", F.lit(pipeline))
-            .withColumn("source_file", source_uri())
-            .withColumn("readable", F.col("read_error").isNull() & F.col("header").isNotNull()))
+    cols = {"pipeline": F.lit(pipeline), "source_file": source_uri(),
+            "readable": F.col("read_error").isNull() & F.col("header").isNotNull()}
+    cols.update(extra or {})
+    return f.withColumns(cols)
 
 
 def cell(pos: str | Column) -> Column:

@@ -197,3 +197,21 @@ def run_date_of(files: DataFrame) -> date:
     t = files.agg(F.date_format(F.max("landed_at"), "yyyy-MM-dd").alias("t")).first()["t"]
     return datetime.strptime(t, "%Y-%m-%d").date() if t else date(2020, 1, 1)
 
+
+
+# Reference SQL (DuckDB dialect) for the seeded and generated dimensions.
+DIM_FIELD_SQL = """
+SELECT * FROM (VALUES (1::BIGINT, 'Engineering Basics'), (2, 'SE Basics'), (3, 'Medicine Basics'),
+                      (4, 'Law Basics'), (99, 'Other')) AS t(field_id, field_name)
+"""
+
+DIM_DATE_SQL = """
+WITH d AS (
+  SELECT CAST(g AS DATE) AS date_id
+  FROM generate_series(DATE '2020-01-01', (SELECT CAST(max(landed_at) AS DATE) FROM landed_files),
+                       INTERVAL 1 DAY) AS t(g))
+SELECT date_id, year(date_id)::BIGINT AS year, month(date_id)::BIGINT AS month, day(date_id)::BIGINT AS day,
+       isoweek(date_id)::BIGINT AS week, quarter(date_id)::BIGINT AS quarter,
+       (dayofweek(date_id) + 1)::BIGINT AS day_of_week, dayofweek(date_id) IN (0, 6) AS is_weekend
+FROM d
+"""

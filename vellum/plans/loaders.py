@@ -29,7 +29,8 @@ from vellum.operators.headers import (ACTIVITY_COUNTERS, ACTIVITY_IDENTITY_ALIAS
                                       FORM_ID_ALIASES, GPA_ALIASES, KA_SCORE_ALIASES, REG_EXACT,
                                       SCORE_EMAIL_ALIASES, USER_ALIASES, first_alias, gate_expression,
                                       linkedin_position, position_of, rating2_position, rating_position)
-from vellum.plans.common import attach_rows, base_layout, cell, clock_lit, json_keys, per_file
+from vellum.plans.common import (attach_rows, base_layout, cell, clock_lit, default_clock, json_keys, memo,
+                                 per_file)
 from vellum.sources.intake import Intake
 
 SCHEMA_VERSION = "v1"
@@ -43,11 +44,14 @@ SENTIMENT_SCORE_HEADERS = ["sentiment_score", "Sentiment score"]
 FEEDBACK_TEXT_CAP = 100_000
 
 
+def _ck(intake: Intake, clock: datetime | None) -> datetime:
+    return clock if clock is not None else default_clock(intake)
+
+
 def _gated(layout: DataFrame) -> DataFrame:
     passed, reason = gate_expression(F.col("pipeline"))
-    return (layout.withColumn("passed", F.coalesce(passed, F.lit(False)))
-            .withColumn("gate_reason", reason)
-            .withColumn("raw_keys", json_keys("hdr")))
+    return layout.withColumns({"passed": F.coalesce(passed, F.lit(False)), "gate_reason": reason,
+                               "raw_keys": json_keys("hdr")})
 
 
 # ---------------------------------------------------------------------------
@@ -59,18 +63,22 @@ def registration_layout(intake: Intake, skip_loaded: bool = False) -> DataFrame:
 
     ``skip_loaded`` leaves out sources that already have a SUCCESS run.
     """
-    lay = base_layout(intake, "registrations")
+    return memo(intake, ("registration_layout", skip_loaded),
+                lambda: _registration_layout(intake, skip_loaded))
+
+
+def _registration_layout(intake: Intake, skip_loaded: bool) -> DataFrame:
+    extra = {"program_selection": program_from_path("object_name"),
+             "email_pos": first_alias("hkey", EMAIL_ALIASES),
+             "id_pos": first_alias("hkey", FORM_ID_ALIASES),
+             "gpa_pos": first_alias("hkey", GPA_ALIASES),
+             "linkedin_pos": linkedin_position("hkey")}
+    extra.update({f"{name}_pos": position_of("hdr", header) for name, header in REG_EXACT.items()})
+    lay = base_layout(intake, "registrations", extra=extra)
     if skip_loaded:
         done = (intake.runs.where(F.col("status") == "SUCCESS")
                 .select(F.col("source").alias("source_file")).distinct())
         lay = lay.join(per_file(done, intake), "source_file", "left_anti")
-    lay = (lay.withColumn("program_selection", program_from_path("object_name"))
-           .withColumn("email_pos", first_alias("hkey", EMAIL_ALIASES))
-           .withColumn("id_pos", first_alias("hkey", FORM_ID_ALIASES))
-           .withColumn("gpa_pos", first_alias("hkey", GPA_ALIASES))
-           .withColumn("linkedin_pos", linkedin_position("hkey")))
-    for name, header in REG_EXACT.items():
-        lay = lay.withColumn(f"{name}_pos", position_of("hdr", header))
     return _gated(lay)
 
 
@@ -120,20 +128,24 @@ def cohort_per_file(cells: DataFrame) -> DataFrame:
 def registration_judged(intake: Intake, skip_loaded: bool = False, clock: datetime | None = None,
                         layout: DataFrame | None = None, all_files: bool = False) -> DataFrame:
     """Every data row of readable registration files, judged and parsed."""
-    layout = layout if layout is not None else registration_layout(intake, skip_loaded)
+    if layout is None:
+        return memo(intake, ("registration_judged", skip_loaded, _ck(intake, clock), all_files),
+                    lambda: registration_judged(intake, skip_loaded, clock,
+                                                registration_layout(intake, skip_loaded), all_files))
     cells = registration_cells(intake, layout, all_files=all_files)
     cohorts = per_file(cohort_per_file(cells), intake)
     missing = ~F.col("has_email") | is_missing(F.col("email_stripped"))
     form_id = F.when(F.col("form_id").isNull() | (F.col("form_id") == ""),
                      F.col("row_idx").cast("string")).otherwise(F.col("form_id"))
-    return (cells.join(cohorts, "file_id")
-            .withColumn("accepted", ~missing)
-            .withColumn("reason", F.when(missing, F.lit("invalid_email")))
-            .withColumn("email_canonical", F.when(~missing, canonical_email("email_stripped")))
-            .withColumn("learner_id", F.when(~missing, pseudonymize("email_stripped")))
-            .withColumn("registration_id", F.concat_ws("_", "program_selection", "cohort_name", form_id))
-            .withColumn("ingestion_time", clock_lit(clock, intake))
-            .withColumn("schema_version", F.lit(SCHEMA_VERSION)))
+    return cells.join(cohorts, "file_id").withColumns({
+        "accepted": ~missing,
+        "reason": F.when(missing, F.lit("invalid_email")),
+        "email_canonical": F.when(~missing, canonical_email("email_stripped")),
+        "learner_id": F.when(~missing, pseudonymize("email_stripped")),
+        "registration_id": F.concat_ws("_", "program_selection", "cohort_name", form_id),
+        "ingestion_time": clock_lit(clock, intake),
+        "schema_version": F.lit(SCHEMA_VERSION),
+    })
 
 
 REGISTRATION_COLUMNS = [
@@ -161,16 +173,16 @@ def identity_rows(judged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def scores_layout(intake: Intake) -> DataFrame:
-    lay = base_layout(intake, "scores")
-    lay = (lay.withColumn("email_pos", first_alias("hkey", SCORE_EMAIL_ALIASES))
-           .withColumn("user_pos", first_alias("hkey", USER_ALIASES))
-           .withColumn("name_pos", first_alias("hkey", ["Name"]))
-           .withColumn("cohort_pos", first_alias("hkey", ["Cohort"]))
-           .withColumn("quiz_pos", first_alias("hkey", ["Quiz score"]))
-           .withColumn("quiz_pct_pos", first_alias("hkey", ["Quiz percentage"]))
-           .withColumn("ka_pos", first_alias("hkey", KA_SCORE_ALIASES))
-           .withColumn("minutes_pos", first_alias("hkey", ["Learning Minutes"])))
-    return _gated(lay)
+    return memo(intake, ("scores_layout",), lambda: _gated(base_layout(intake, "scores", extra={
+        "email_pos": first_alias("hkey", SCORE_EMAIL_ALIASES),
+        "user_pos": first_alias("hkey", USER_ALIASES),
+        "name_pos": first_alias("hkey", ["Name"]),
+        "cohort_pos": first_alias("hkey", ["Cohort"]),
+        "quiz_pos": first_alias("hkey", ["Quiz score"]),
+        "quiz_pct_pos": first_alias("hkey", ["Quiz percentage"]),
+        "ka_pos": first_alias("hkey", KA_SCORE_ALIASES),
+        "minutes_pos": first_alias("hkey", ["Learning Minutes"]),
+    })))
 
 
 def _score_identity() -> Column:
@@ -220,20 +232,24 @@ def mark_duplicates(df: DataFrame, keys: list[str], order: str = "row_idx",
 
 def scores_judged(intake: Intake, clock: datetime | None = None,
                   layout: DataFrame | None = None) -> DataFrame:
+    if layout is None:
+        return memo(intake, ("scores_judged", _ck(intake, clock)),
+                    lambda: scores_judged(intake, clock, scores_layout(intake)))
     parsed = scores_parsed(intake, layout)
     complete = F.col("ident_full").isNotNull()
     with_ident = mark_duplicates(parsed.where(complete), ["file_id", "row_hash"])
     no_ident = parsed.where(~complete).withColumn("is_duplicate", F.lit(False))
     out = with_ident.unionByName(no_ident)
-    return (out.withColumn("accepted", complete & ~F.col("is_duplicate"))
-            .withColumn("reason", F.when(~complete, F.lit("incomplete"))
-                        .when(F.col("is_duplicate"), F.lit("duplicate")))
-            .withColumn("learner_identifier", cut(F.col("ident_full"), ID_CAP))
-            .withColumn("cohort", cut(F.col("cohort_full"), LABEL_CAP))
-            .withColumn("field", cut(F.col("field_full"), LABEL_CAP))
-            .withColumn("total_points_pct", F.lit(None).cast("double"))
-            .withColumn("rank", F.lit(None).cast("long"))
-            .withColumn("ingestion_time", clock_lit(clock, intake)))
+    return out.withColumns({
+        "accepted": complete & ~F.col("is_duplicate"),
+        "reason": F.when(~complete, F.lit("incomplete")).when(F.col("is_duplicate"), F.lit("duplicate")),
+        "learner_identifier": cut(F.col("ident_full"), ID_CAP),
+        "cohort": cut(F.col("cohort_full"), LABEL_CAP),
+        "field": cut(F.col("field_full"), LABEL_CAP),
+        "total_points_pct": F.lit(None).cast("double"),
+        "rank": F.lit(None).cast("long"),
+        "ingestion_time": clock_lit(clock, intake),
+    })
 
 
 SCORES_COLUMNS = [
@@ -257,11 +273,11 @@ def scores_skip_layout(intake: Intake) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def activity_layout(intake: Intake) -> DataFrame:
-    lay = base_layout(intake, "activity")
-    lay = lay.withColumn("ident_pos", first_alias("hkey_us", ACTIVITY_IDENTITY_ALIASES))
-    for name, header in ACTIVITY_COUNTERS:
-        lay = lay.withColumn(f"{name}_pos", position_of("hkey_us", header))
-    return _gated(lay)
+    def build() -> DataFrame:
+        extra = {"ident_pos": first_alias("hkey_us", ACTIVITY_IDENTITY_ALIASES)}
+        extra.update({f"{name}_pos": position_of("hkey_us", header) for name, header in ACTIVITY_COUNTERS})
+        return _gated(base_layout(intake, "activity", extra=extra))
+    return memo(intake, ("activity_layout",), build)
 
 
 ACTIVITY_COUNTER_NAMES = [name for name, _ in ACTIVITY_COUNTERS]
@@ -269,7 +285,9 @@ ACTIVITY_COUNTER_NAMES = [name for name, _ in ACTIVITY_COUNTERS]
 
 def activity_judged(intake: Intake, clock: datetime | None = None,
                     layout: DataFrame | None = None) -> DataFrame:
-    layout = layout if layout is not None else activity_layout(intake)
+    if layout is None:
+        return memo(intake, ("activity_judged", _ck(intake, clock)),
+                    lambda: activity_judged(intake, clock, activity_layout(intake)))
     r = attach_rows(intake, layout)
     ident = F.coalesce(clean_cell(cell("ident_pos")), clean_cell(F.get(F.col("cells"), 0)))
     counters = [parse_count(cell(f"{n}_pos")).alias(n) for n in ACTIVITY_COUNTER_NAMES]
@@ -277,10 +295,12 @@ def activity_judged(intake: Intake, clock: datetime | None = None,
     r = r.select("file_id", "row_idx", "cells", "raw_keys", "pipeline", "source_file", "landed_at",
                  ident.alias("learner_identifier"), *counters, *raw_counters)
     complete = F.col("learner_identifier").isNotNull()
-    return (r.withColumn("accepted", complete)
-            .withColumn("reason", F.when(~complete, F.lit("incomplete")))
-            .withColumn("provider_id", F.lit(PROVIDER_CODE))
-            .withColumn("ingestion_time", clock_lit(clock, intake)))
+    return r.withColumns({
+        "accepted": complete,
+        "reason": F.when(~complete, F.lit("incomplete")),
+        "provider_id": F.lit(PROVIDER_CODE),
+        "ingestion_time": clock_lit(clock, intake),
+    })
 
 
 ACTIVITY_COLUMNS = ["learner_identifier", "provider_id", *ACTIVITY_COUNTER_NAMES,
@@ -296,29 +316,33 @@ def silver_activity(judged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def feedback_layout(intake: Intake) -> DataFrame:
-    lay = base_layout(intake, "feedback")
-    lay = (lay.withColumn("feedback_type", feedback_type_from_path("object_name"))
-           .withColumn("id_pos", position_of("hdr", "ID"))
-           .withColumn("email_pos", position_of("hdr", "Email"))
-           .withColumn("name_pos", position_of("hdr", "Name"))
-           .withColumn("rating_pos", rating_position("hkey"))
-           .withColumn("rating2_pos", rating2_position("hkey"))
-           .withColumn("label_pos", first_alias("hdr", SENTIMENT_LABEL_HEADERS, lower=False))
-           .withColumn("score_pos", first_alias("hdr", SENTIMENT_SCORE_HEADERS, lower=False))
-           .withColumn("model_pos", position_of("hdr", "model_version"))
-           .withColumn("time_q_pos", F.array_position(
-               F.transform("hdr", lambda h: h.startswith("Was the training time convenient")), True) - 1))
+    return memo(intake, ("feedback_layout",), lambda: _feedback_layout(intake))
+
+
+def _feedback_layout(intake: Intake) -> DataFrame:
     # Positions whose cells are free text: all but the rating columns and
     # the fixed form columns.
     excluded = F.array(*[F.lit(h) for h in FEEDBACK_NON_TEXT])
+    r1 = F.coalesce(rating_position("hkey"), F.lit(-1))
+    r2 = F.coalesce(rating2_position("hkey"), F.lit(-1))
     text_pos = F.filter(
         F.sequence(F.lit(0), F.size("hdr") - 1),
-        lambda i: ~F.array_contains(excluded, F.get(F.col("hdr"), i))
-        & (F.coalesce(F.col("rating_pos"), F.lit(-1)) != i)
-        & (F.coalesce(F.col("rating2_pos"), F.lit(-1)) != i))
-    lay = lay.withColumn("text_pos", F.when(F.size("hdr") > 0, text_pos)
-                         .otherwise(F.array().cast("array<int>")))
-    return _gated(lay)
+        lambda i: ~F.array_contains(excluded, F.get(F.col("hdr"), i)) & (r1 != i) & (r2 != i))
+    extra = {
+        "feedback_type": feedback_type_from_path("object_name"),
+        "id_pos": position_of("hdr", "ID"),
+        "email_pos": position_of("hdr", "Email"),
+        "name_pos": position_of("hdr", "Name"),
+        "rating_pos": rating_position("hkey"),
+        "rating2_pos": rating2_position("hkey"),
+        "label_pos": first_alias("hdr", SENTIMENT_LABEL_HEADERS, lower=False),
+        "score_pos": first_alias("hdr", SENTIMENT_SCORE_HEADERS, lower=False),
+        "model_pos": position_of("hdr", "model_version"),
+        "time_q_pos": F.array_position(
+            F.transform("hdr", lambda h: h.startswith("Was the training time convenient")), True) - 1,
+        "text_pos": F.when(F.size("hdr") > 0, text_pos).otherwise(F.array().cast("array<int>")),
+    }
+    return _gated(base_layout(intake, "feedback", extra=extra))
 
 
 def _rating_cell(pos: str) -> Column:
@@ -327,7 +351,9 @@ def _rating_cell(pos: str) -> Column:
 
 def feedback_judged(intake: Intake, clock: datetime | None = None,
                     layout: DataFrame | None = None) -> DataFrame:
-    layout = layout if layout is not None else feedback_layout(intake)
+    if layout is None:
+        return memo(intake, ("feedback_judged", _ck(intake, clock)),
+                    lambda: feedback_judged(intake, clock, feedback_layout(intake)))
     r = attach_rows(intake, layout)
     form_id = blank_to_null(cell("id_pos"))
     fallback_id = F.concat(F.col("source_file"), F.lit("_"), F.col("row_idx").cast("string"))

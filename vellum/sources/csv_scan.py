@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 from vellum.operators.sequence import ordinal_within
 
+# Read no cell text as null: empty fields stay '', so only the absent trailing
+# fields of a short record are null.
+_NO_NULL_TOKEN = "\u2400vellum:no-null\u2400"
+
 
 def _csv_line(cells: str) -> F.Column:
     quoted = F.transform(F.col(cells), lambda c: F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")),
@@ -56,7 +60,7 @@ def scan_csv_exports(spark: SparkSession, path: str, width: int) -> DataFrame:
            .option("multiLine", "true").option("quote", '"').option("escape", '"')
            .option("header", "false").option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("encoding", "UTF-8").option("emptyValue", "")
+           .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", _NO_NULL_TOKEN)
            .csv(path)
            .withColumn("_mid", F.monotonically_increasing_id()))
     cells = F.filter(F.array(*[F.col(f"_c{i}") for i in range(width)]), lambda c: c.isNotNull())
