@@ -823,11 +823,11 @@ def stream_ingest_files(spark: SparkSession, root: str) -> DataFrame:
     it = _intake(spark, root)
     base = scratch_path(spark, "files-stream")
     arrivals = f"{base}/arrivals"
-    stage_by_time(it.files, "landed_at", arrivals)
+    stage_by_time(it.files, "landed_at", arrivals, pieces=4)
     wh = Warehouse(spark, f"{base}/warehouse")
     clock = default_clock(it)
     checkpoint = f"{base}/checkpoint"
-    ingest_files_stream(it, arrivals, wh, checkpoint, clock, max_batches=3)
+    ingest_files_stream(it, arrivals, wh, checkpoint, clock, max_batches=2)
     ingest_files_stream(it, arrivals, wh, checkpoint, clock)
     log = wh.read("pipeline_run_log")
     ids = it.files.select("file_id", source_uri().alias("source"))
