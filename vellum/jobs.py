@@ -13,6 +13,9 @@ job is called through the lower-level functions with an explicit clock.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,17 @@ def _intake(spark: SparkSession, root: str) -> Intake:
     return Intake(spark, root)
 
 
+@contextmanager
+def _kept(df: DataFrame):
+    """Keep a frame that several writes of one job read (spilling to disk),
+    and release it when the job is done."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _registrations(it: Intake) -> DataFrame:
     """Silver registrations over all landed files (no replay check)."""
     return L.silver_registrations(L.registration_judged(it))
@@ -280,11 +294,13 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
-def _log_status(it: Intake, pipeline: str, judged: DataFrame, layout: DataFrame) -> DataFrame:
-    """Run status of one loader's files."""
-    status = R.run_status(it, outcomes=judged.select("pipeline", "file_id", "row_idx", "accepted"))
-    files = layout.select("file_id").distinct()
-    return status.where(F.col("pipeline") == pipeline).join(files, "file_id", "left_semi")
+def _log_status(it: Intake, pipeline: str, outcomes: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Run status of one loader's files from that loader's own outcomes."""
+    status = R.run_status(it, outcomes=outcomes.select("pipeline", "file_id", "row_idx", "accepted"))
+    status = status.where(F.col("pipeline") == pipeline)
+    if files is not None:
+        status = status.join(files.select("file_id").distinct(), "file_id", "left_semi")
+    return status
 
 
 def ingest_registrations(spark: SparkSession, root: str) -> DataFrame:
@@ -294,21 +310,23 @@ def ingest_registrations(spark: SparkSession, root: str) -> DataFrame:
     clock = default_clock(it)
     wh = _warehouse(spark)
     layout = L.registration_layout(it, skip_loaded=True)
-    judged = L.registration_judged(it, clock=clock, layout=layout)
     batch = batch_id_of(layout)
-    rejects = (judged.where(~F.col("accepted"))
-               .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"),
-                       R.raw_row_json("raw_keys").alias("raw_row")))
-    wh.append_batch("registrations_rejects", rejects, batch)
-    firsts = _identity_firsts(judged)
-    identities = ID.upsert_identity(it.identities, ID.latest_per_learner(firsts), clock)
-    wh.write_snapshot("secure_id_map", schemas.conform(identities, "secure_id_map"))
-    silver, _refused = check_required(L.silver_registrations(judged), "registrations")
-    wh.append_batch("registrations", silver, batch)
-    outcomes = L.registration_judged(it, clock=clock, layout=layout, all_files=True)
-    status = _log_status(it, "registrations", outcomes, layout)
-    wh.append_batch("pipeline_run_log", R.run_log_rows(status, clock).drop("pipeline"), batch)
-    return L.silver_registrations(judged)
+    # Files without an e-mail column are judged too (every row an error for
+    # the run log) but give no rejects and no Silver rows.
+    judged = L.registration_judged(it, clock=clock, layout=layout, all_files=True)
+    with _kept(judged):
+        rejects = (judged.where(~F.col("accepted") & F.col("has_email"))
+                   .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"),
+                           R.raw_row_json("raw_keys").alias("raw_row")))
+        wh.append_batch("registrations_rejects", rejects, batch)
+        firsts = _identity_firsts(judged)
+        identities = ID.upsert_identity(it.identities, ID.latest_per_learner(firsts), clock)
+        wh.write_snapshot("secure_id_map", schemas.conform(identities, "secure_id_map"))
+        silver, _refused = check_required(L.silver_registrations(judged), "registrations")
+        wh.append_batch("registrations", silver, batch)
+        status = _log_status(it, "registrations", judged, layout)
+        wh.append_batch("pipeline_run_log", R.run_log_rows(status, clock).drop("pipeline"), batch)
+    return wh.read("registrations").where(F.col("batch_id") == batch).select(*L.REGISTRATION_COLUMNS)
 
 
 def _ingest_simple(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
@@ -328,15 +346,16 @@ def _ingest_simple(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
             L.FEEDBACK_COLUMNS
         judged = L.feedback_judged(it, clock=clock, layout=layout)
     batch = batch_id_of(layout)
-    rejects = (judged.where(~F.col("accepted"))
-               .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"),
-                       R.raw_row_json("raw_keys").alias("raw_row")))
-    wh.append_batch(rej_table, rejects, batch)
-    silver, _refused = check_required(judged.where("accepted"), table)
-    wh.append_batch(table, silver, batch)
-    status = R.run_status(it, clock).where(F.col("pipeline") == pipeline)
-    wh.append_batch("pipeline_run_log", R.run_log_rows(status, clock).drop("pipeline"), batch)
-    return judged.where("accepted").select(*cols)
+    with _kept(judged):
+        rejects = (judged.where(~F.col("accepted"))
+                   .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"),
+                           R.raw_row_json("raw_keys").alias("raw_row")))
+        wh.append_batch(rej_table, rejects, batch)
+        silver, _refused = check_required(judged.where("accepted"), table)
+        wh.append_batch(table, silver, batch)
+        status = _log_status(it, pipeline, judged)
+        wh.append_batch("pipeline_run_log", R.run_log_rows(status, clock).drop("pipeline"), batch)
+    return wh.read(table).where(F.col("batch_id") == batch).select(*cols)
 
 
 def ingest_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -579,12 +598,22 @@ def _current_gold(it: Intake) -> G.Gold:
 def backfill_gold(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the seven Gold tables and store them, dimensions first."""
     it = _intake(spark, root)
-    regs = _registrations(it)
+    # Gold reads stored Silver: registrations are written once to the shared
+    # folder, and every dimension reads that table.
+    regs = _stored(spark, _registrations(it), "silver-registrations")
     gold = G.backfill(regs, _current_gold(it), G.run_date_of(it.files))
     stored = G.write_gold(gold, scratch_path(spark, "gold"))
     return G.gold_counts(stored)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a fresh table in the shared folder and read it back
+    (cuts lineage; later readers scan the table instead of recomputing)."""
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
     """Update the learner dimension with registrations landed after a cut-off.
 
@@ -662,7 +691,9 @@ def expand_multi_field(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact_scores(it: Intake) -> DataFrame:
-    return MT.fact_scores(_scores_with_landing(it), _resolved(it, "scores"), G.build_dim_field(it.spark))
+    resolved = _stored(it.spark, _resolved(it, "scores").select("file_id", "row_idx", "learner_id"),
+                       "resolved-scores")
+    return MT.fact_scores(_scores_with_landing(it), resolved, G.build_dim_field(it.spark))
 
 
 def fact_scores(spark: SparkSession, root: str) -> DataFrame:
