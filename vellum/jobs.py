@@ -47,6 +47,13 @@ def _intake(spark: SparkSession, root: str) -> Intake:
     return Intake(spark, root)
 
 
+def _slim(judged: DataFrame, rejected) -> DataFrame:
+    """Judged rows without the raw cell arrays: the raw-row JSON is kept only
+    for rejected rows, so a persisted frame stays close to Silver's size."""
+    return (judged.withColumn("raw_row", F.when(rejected, R.raw_row_json("raw_keys")))
+            .drop("cells", "raw_keys"))
+
+
 @contextmanager
 def _kept(df: DataFrame):
     """Keep a frame that several writes of one job read (spilling to disk),
@@ -313,11 +320,11 @@ def ingest_registrations(spark: SparkSession, root: str) -> DataFrame:
     batch = batch_id_of(layout)
     # Files without an e-mail column are judged too (every row an error for
     # the run log) but give no rejects and no Silver rows.
-    judged = L.registration_judged(it, clock=clock, layout=layout, all_files=True)
+    judged = _slim(L.registration_judged(it, clock=clock, layout=layout, all_files=True),
+                   ~F.col("accepted") & F.col("has_email"))
     with _kept(judged):
         rejects = (judged.where(~F.col("accepted") & F.col("has_email"))
-                   .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"),
-                           R.raw_row_json("raw_keys").alias("raw_row")))
+                   .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"), "raw_row"))
         wh.append_batch("registrations_rejects", rejects, batch)
         firsts = _identity_firsts(judged)
         identities = ID.upsert_identity(it.identities, ID.latest_per_learner(firsts), clock)
@@ -346,10 +353,10 @@ def _ingest_simple(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
             L.FEEDBACK_COLUMNS
         judged = L.feedback_judged(it, clock=clock, layout=layout)
     batch = batch_id_of(layout)
+    judged = _slim(judged, ~F.col("accepted"))
     with _kept(judged):
         rejects = (judged.where(~F.col("accepted"))
-                   .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"),
-                           R.raw_row_json("raw_keys").alias("raw_row")))
+                   .select("source_file", "ingestion_time", F.col("reason").alias("reject_reason"), "raw_row"))
         wh.append_batch(rej_table, rejects, batch)
         silver, _refused = check_required(judged.where("accepted"), table)
         wh.append_batch(table, silver, batch)
