@@ -211,7 +211,7 @@ WITH d AS (
   FROM generate_series(DATE '2020-01-01', (SELECT CAST(max(landed_at) AS DATE) FROM landed_files),
                        INTERVAL 1 DAY) AS t(g))
 SELECT date_id, year(date_id)::BIGINT AS year, month(date_id)::BIGINT AS month, day(date_id)::BIGINT AS day,
-       isoweek(date_id)::BIGINT AS week, quarter(date_id)::BIGINT AS quarter,
+       week(date_id)::BIGINT AS week, quarter(date_id)::BIGINT AS quarter,
        (dayofweek(date_id) + 1)::BIGINT AS day_of_week, dayofweek(date_id) IN (0, 6) AS is_weekend
 FROM d
 """
