@@ -843,13 +843,17 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Notifications as a stream in delivery order, stopped once and resumed
     from the checkpoint; the final table keeps one row per notification."""
-    from vellum.streaming.ingest import dedup_events_stream, read_events_table, stage_by_time
+    from vellum.streaming.ingest import dedup_events_stream, median_time, read_events_table, stage_by_time
     it = _intake(spark, root)
     base = scratch_path(spark, "events-stream")
     arrivals = f"{base}/arrivals"
-    stage_by_time(it.events, "received_at", arrivals)
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
-    dedup_events_stream(spark, arrivals, table, checkpoint, max_batches=3)
+    # First half of the deliveries arrives, the stream runs and stops; the
+    # rest arrives and the stream resumes from its checkpoint.
+    mid = median_time(it.events, "received_at")
+    stage_by_time(it.events.where(F.col("received_at") <= mid), "received_at", arrivals, pieces=4)
+    dedup_events_stream(spark, arrivals, table, checkpoint)
+    stage_by_time(it.events.where(F.col("received_at") > mid), "received_at", arrivals, pieces=4)
     dedup_events_stream(spark, arrivals, table, checkpoint)
     return read_events_table(spark, table)
 
@@ -857,15 +861,19 @@ def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed objects as a stream in landing order feeding the four loaders,
     stopped once and resumed; returns the run rows each object produced."""
-    from vellum.streaming.ingest import ingest_files_stream, stage_by_time
+    from vellum.streaming.ingest import ingest_files_stream, median_time, stage_by_time
     it = _intake(spark, root)
     base = scratch_path(spark, "files-stream")
     arrivals = f"{base}/arrivals"
-    stage_by_time(it.files, "landed_at", arrivals, pieces=4)
     wh = Warehouse(spark, f"{base}/warehouse")
     clock = default_clock(it)
     checkpoint = f"{base}/checkpoint"
-    ingest_files_stream(it, arrivals, wh, checkpoint, clock, max_batches=2)
+    # Objects landed up to the median time arrive first; the stream stops and
+    # resumes from its checkpoint when the rest arrives.
+    mid = median_time(it.files, "landed_at")
+    stage_by_time(it.files.where(F.col("landed_at") <= mid), "landed_at", arrivals, pieces=2)
+    ingest_files_stream(it, arrivals, wh, checkpoint, clock)
+    stage_by_time(it.files.where(F.col("landed_at") > mid), "landed_at", arrivals, pieces=2)
     ingest_files_stream(it, arrivals, wh, checkpoint, clock)
     log = wh.read("pipeline_run_log")
     ids = it.files.select("file_id", source_uri().alias("source"))
