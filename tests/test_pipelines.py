@@ -114,3 +114,10 @@ def test_approx_distinct_within_bound(spark, data_dir):
     exact = regs.groupBy("program_selection", "cohort_name").agg(F.count_distinct("learner_id").alias("n"))
     for _, _, e, n in rows(est.join(exact, ["program_selection", "cohort_name"])):
         assert abs(e - n) <= (2 if n <= 100 else 0.05 * n)
+
+
+def test_file_stream_equals_batch(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    got = jobs.stream_ingest_files(spark, root)
+    want = jobs.run_status(spark, root).select("pipeline", "file_id", "status", "row_count")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
