@@ -127,7 +127,7 @@ def has_activity_hint(path: Column | str, hints: Sequence[str] = ACTIVITY_HINTS)
     return cond
 
 
-# Reference SQL (DuckDB dialect) for the path-derived labels.
+# Result SQL (DuckDB dialect) for the path-derived labels.
 PROGRAM_FROM_PATH_SQL = """
 WITH b AS (
   SELECT file_id,

@@ -85,7 +85,7 @@ def source_uri(bucket: str = "bucket", name: str = "object_name") -> Column:
     return F.concat(F.lit("gs://"), F.col(bucket), F.lit("/"), F.col(name))
 
 
-# Reference SQL (DuckDB dialect) for routing and the replay check.
+# Result SQL (DuckDB dialect) for routing and the replay check.
 ROUTE_FILES_SQL = """
 WITH f AS (
   SELECT file_id, object_name, lower(object_name) AS low,

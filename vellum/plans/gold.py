@@ -199,7 +199,7 @@ def run_date_of(files: DataFrame) -> date:
 
 
 
-# Reference SQL (DuckDB dialect) for the seeded and generated dimensions.
+# Result SQL (DuckDB dialect) for the seeded and generated dimensions.
 DIM_FIELD_SQL = """
 SELECT * FROM (VALUES (1::BIGINT, 'Engineering Basics'), (2, 'SE Basics'), (3, 'Medicine Basics'),
                       (4, 'Law Basics'), (99, 'Other')) AS t(field_id, field_name)
