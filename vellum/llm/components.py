@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vellum.llm.common import stored
@@ -64,42 +64,41 @@ def components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def linked_components(postings: DataFrame, possible: Callable[[str, str], F.Column],
-                      verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_components(postings: DataFrame, least_shared: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of all nodes that verified links join.
 
-    ``postings(key, node, ...)`` lists the nodes under each key; two nodes are a
-    candidate pair if a key holds both and ``possible(x, y)`` (a condition on the
-    columns of the structs x and y) is true.  ``verify(pairs(a, b))`` returns the
-    pairs that are links.  No link between different components is lost, yet
-    groups of alike nodes aren't expanded into all their pairs: nodes that are
-    already connected need no further check.
+    ``postings(key, node, n, weight)`` lists the nodes under each key with their
+    sizes.  Two nodes are a candidate pair if the keys that hold both weigh at
+    least ``least_shared``, an SQL expression of their sizes ``n`` and ``m``; null
+    means never.  ``verify(pairs(a, b))`` returns the pairs that are links.
 
-    1. Every node is checked against one partner, the smallest of its keys.
-    2. Every node is checked against the smallest node of each of its keys.
-    3. What still shares a key across components is checked pair by pair.
+    No link between different components is lost, yet a large group of alike
+    nodes isn't expanded into all its pairs, because nodes that are connected
+    already need no further check.  Two passes connect such groups: each node is
+    checked against the one node that is the smallest (then the largest) of most
+    of its keys.  The last pass takes every pair that still shares keys across
+    components.
     """
-    row = F.struct(*[c for c in postings.columns if c != "key"])
-    links = None
-    component = None
-    done = None
-    for step in (1, 2, 3):
-        current = postings.select("key", "node", row.alias("x"))
-        if component is None:
-            current = current.withColumn("c", F.col("node"))
-        else:
-            current = current.join(component, "node", "left").select("key", "node", "x", F.coalesce("component", "node").alias("c"))
+    links = component = done = None
+    for step in ("min", "max", "all"):
+        current = postings.withColumn("c", F.col("node")) if component is None else (
+            postings.join(component, "node", "left").withColumn("c", F.coalesce("component", "node")).drop("component"))
         # Keys whose nodes are all connected are finished.
-        ends = current.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.min_by("x", "node").alias("y"), F.min_by("c", "node").alias("d"))
-        open_keys = ends.where("low <> high")
-        if step < 3:
-            pairs = current.join(open_keys.select("key", "y", "d"), "key")
+        chief = F.max_by if step == "max" else F.min_by
+        ends = (current.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), chief(F.struct("node", "n", "c"), "node").alias("y"))
+                .where("low <> high"))
+        if step == "all":
+            current = stored(current.join(ends.select("key"), "key", "left_semi"), "open-keys")
+            met = current.join(current.select("key", F.col("node").alias("other"), F.col("n").alias("m"), F.col("c").alias("d")), "key").where("node < other")
         else:
-            current = stored(current.join(open_keys.select("key"), "key", "left_semi"), "open")
-            pairs = current.join(current.select("key", F.col("x").alias("y"), F.col("c").alias("d")), "key").where("y.node < x.node")
-        pairs = (pairs.where("c <> d").where(possible("x", "y"))
-                 .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b") if step == 1 else pairs.distinct()
+            met = current.join(ends.select("key", F.col("y.node").alias("other"), F.col("y.n").alias("m"), F.col("y.c").alias("d")), "key")
+        met = (met.where("c <> d").withColumn("least", F.expr(least_shared)).where("least IS NOT NULL")
+               .groupBy("node", "other", "least").agg(F.sum("weight").alias("shared")))
+        if step == "all":
+            pairs = met.where("shared >= least").select(F.col("node").alias("a"), F.col("other").alias("b"))
+        else:  # a pair's other keys may have another chief, so half is enough
+            pairs = (met.where("2 * shared >= least").groupBy("node").agg(F.max_by("other", "shared").alias("other"))
+                     .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")

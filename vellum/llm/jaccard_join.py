@@ -4,8 +4,8 @@ Two documents link when their sets of distinct 5-word shingles have a Jaccard
 similarity of at least 0.8.  If two sets are that similar, then their prefixes
 (the rarest fifth of each, in one order for the whole corpus) share a shingle.
 Documents with the same prefix and set size form a group; only groups meet
-under the shingles of their prefixes, filtered by size and by position.  The
-pairs that remain are expanded to members and checked on whole sets.
+under the shingles of their prefixes, filtered by size and by how many of them
+they share.  What remains is expanded to members and checked on whole sets.
 
 Sets are kept as sorted 48-bit hashes of shingles.
 """
@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.common import mix, slices, stored, table, text_bytes, word_hashes
@@ -127,12 +127,12 @@ def _overlaps(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterat
 
 
 def needed(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``sets`` whose doc_id is in ``ids(doc_id)``, and few others.
+    """The rows of ``sets`` whose doc_id and digest are in ``ids``, and few others.
 
-    A bitmap of fixed size holds the hashed ids, so that the sets which no pair
+    A bitmap of fixed size holds the hashed names, so that the sets which no pair
     needs don't travel; a false hit costs time only.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(FILTER_BITS))
     words = (ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")))
     return (sets.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(words), "word")
@@ -156,33 +156,35 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, similarity: Fra
     prefixes = named.mapInArrow(lambda batches: _prefixes(batches, *sent.value, similarity),
                                 "doc_id long, n long, digest binary, family long, prefix array<long>")
     # Groups meet under the shingles of their prefixes; most shingles have one group.
-    spread = prefixes.select("family", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "key"))
-    keys = (spread.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
-            .where("low <> high").select("key"))
-    shared = stored(spread.join(keys, "key", "left_semi").distinct(), "shared-shingles")
+    under = Window.partitionBy("key")
+    shared = stored(prefixes.select("family", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("key"))
+                    .withColumn("alone", F.min("family").over(under) == F.max("family").over(under))
+                    .where("NOT alone").drop("alone").distinct(), "shared-shingles")
     # Members of a group: one document for each different set.
     classes = stored(prefixes.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("family").alias("family"), F.first("n").cast("int").alias("n")), "classes")
     several = classes.groupBy("family").agg(F.count("*").alias("m")).where("m > 1").select("family")
-    within = classes.join(several, "family", "left_semi").select(F.col("family").alias("key"), "node", "n", F.lit(-1).alias("place"))
-    postings = stored(shared.join(classes.select("family", "node"), "family").select("key", "node", "n", "place").unionByName(within), "postings")
+    within = classes.join(several, "family", "left_semi").select(F.col("family").alias("key"), "node", "n", F.lit(1 << 40).alias("weight"))
+    postings = stored(shared.join(classes.select("family", "node"), "family").select("key", "node", "n", F.lit(1).cast("long").alias("weight")).unionByName(within), "postings")
 
+    names = classes.select(F.col("node").alias("doc_id"), "digest")
     p, q = similarity.numerator, similarity.denominator
-
-    def possible(x: str, y: str) -> F.Column:
-        # At the first shared shingle, what follows it in the smaller rest bounds the overlap.
-        return F.expr(f"{q} * least({x}.n, {y}.n) >= {p} * greatest({x}.n, {y}.n) AND "
-                      f"{p + q} * (1L + least({x}.n - {x}.place, {y}.n - {y}.place) - 1) >= {p} * ({x}.n + {y}.n)")
+    # Similar sets share `both` shingles or more.  The prefix that ends first in the common order
+    # then has at least this many in the other prefix as well.
+    both = f"(({p} * (n + m) + {p + q - 1}) div {p + q})"
+    least_shared = (f"CASE WHEN {q} * least(n, m) >= {p} * greatest(n, m) "
+                    f"THEN {both} + 1 - (({p} * greatest(n, m) + {q - 1}) div {q}) END")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        own = needed(sets.select("doc_id", "shingles", "digest"), ids).join(classes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").drop("digest")
-        x, y = own.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), own.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(lambda batches: _overlaps(batches, similarity), "a long, b long")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(names, "doc_id")
+        own = needed(sets.select("doc_id", "digest", "shingles"), ids)
+        x, y = own.toDF("a", "of_a", "x"), own.toDF("b", "of_b", "y")
+        return (pairs.join(names.toDF("a", "of_a"), "a").join(names.toDF("b", "of_b"), "b").join(x, ["a", "of_a"]).join(y, ["b", "of_b"])
+                .select("a", "b", "x", "y").mapInArrow(lambda batches: _overlaps(batches, similarity), "a long, b long"))
 
-    links = linked_components(postings, possible, verify)
+    links = linked_components(postings, least_shared, verify)
     of_set = classes.join(links, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return (sets.select("doc_id", "n_shingles", "digest").join(of_set, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
