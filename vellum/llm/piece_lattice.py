@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from vellum.llm.common import slices, table
 
 SPACE = "▁"
-BEST = 3
+BEST = 2
 #: Words kept by each Python worker; beyond that it starts anew.
-MOST_WORDS = 300_000
+MOST_WORDS = 400_000
 SPACED = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: How much worse than any piece a character is that only its bytes can write.
 BYTES_COST = 10.0
@@ -81,7 +81,8 @@ class PieceLattice(dict):
         order = sorted(names, key=lambda name: (-model.get_score(names[name]), names[name]))
         scale = math.log(math.fsum(1 / (r + 2.7) for r in range(len(order))))
         self.pieces = {name: (-math.log(r + 2.7) - scale, array("I", [names[name]]).tobytes()) for r, name in enumerate(order)}
-        self.starts = {name[:k] for name in names for k in range(1, len(name) + 1)}
+        # Every start of a piece, with what the piece is if it ends there.
+        self.starts = {name[:k]: self.pieces.get(name[:k]) for name in names for k in range(1, len(name) + 1)}
         self.pairs = {name[k:k + 2] for name in names for k in range(len(name) - 1)}
         self.worst = min(score for score, _ in self.pieces.values()) - BYTES_COST
         self.written = {k: name.encode() for name, k in names.items()} | {k: bytes([b]) for b, k in self.bytes.items()}
@@ -89,16 +90,17 @@ class PieceLattice(dict):
 
     def solve(self, text: str) -> list[Path]:
         """The best paths through the lattice of a short text."""
-        n, low = len(text), -math.inf
-        forward, into = [0.0] + [low] * n, [[] for _ in range(n + 1)]
+        n, starts, push, pop = len(text), self.starts, heapq.heappush, heapq.heappop
+        forward: list[float] = [0.0] + [-math.inf] * n
+        into: list[list[tuple[int, float, bytes]]] = [[] for _ in range(n + 1)]
         for a in range(n):
             here = forward[a]
             for b in range(a + 1, n + 1):
-                part = text[a:b]
-                if part not in self.starts:
+                piece = starts.get(text[a:b], self)
+                if piece is self:  # no piece starts like this
                     break
-                if part in self.pieces:
-                    score, ids = self.pieces[part]
+                if piece:
+                    score, ids = piece
                     into[b].append((a, score, ids))
                     if here + score > forward[b]:
                         forward[b] = here + score
@@ -107,14 +109,17 @@ class PieceLattice(dict):
                 forward[a + 1] = max(forward[a + 1], here + self.worst)
         found: list[Path] = []
         heap, tick = [(-forward[n], 0, n, 0.0, b"")], 0
-        while heap and len(found) < self.best:
-            total, _, at, behind, ids = heapq.heappop(heap)
+        while heap:
+            total, _, at, behind, ids = pop(heap)
             if not at:
                 found.append(Path(-total, ids))
+                if len(found) == self.best:
+                    break
                 continue
             for a, score, own in into[at]:
                 tick += 1
-                heapq.heappush(heap, (-(forward[a] + score + behind), tick, a, score + behind, own + ids))
+                score += behind
+                push(heap, (-forward[a] - score, tick, a, score, own + ids))
         return found
 
     def __missing__(self, word: str) -> list[Path]:
@@ -130,8 +135,16 @@ class PieceLattice(dict):
                 at = k
         if len(self) >= MOST_WORDS:
             self.clear()
-        self[word] = parts[0] if len(parts) == 1 else best_sums(parts, self.best)
-        return self[word]
+        open_parts = [k for k, own in enumerate(parts) if len(own) > 1]
+        if len(open_parts) > 1:
+            found = best_sums(parts, self.best)
+        else:  # such as a word and its comma
+            k = open_parts[0] if open_parts else 0
+            head, tail = b"".join([own[0].ids for own in parts[:k]]), b"".join([own[0].ids for own in parts[k + 1:]])
+            rest = sum([own[0].score for own in parts]) - parts[k][0].score
+            found = [Path(score + rest, head + ids + tail) for score, ids in parts[k]]
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> list[Path]:
         """The best segmentations of a text; an empty one has a single path without ids."""
