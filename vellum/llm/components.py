@@ -67,31 +67,33 @@ def components(edges: DataFrame) -> DataFrame:
 def linked_components(postings: DataFrame, least_shared: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of all nodes that verified links join.
 
-    ``postings(key, node, n, weight)`` lists the nodes under each key with their
-    sizes.  Two nodes are a candidate pair if the keys that hold both weigh at
-    least ``least_shared``, an SQL expression of their sizes ``n`` and ``m``; null
-    means never.  ``verify(pairs(a, b))`` returns the pairs that are links.
+    ``postings(key, node, weight, ...)`` lists the nodes under each key with any
+    columns that describe a node.  Two nodes are a candidate pair if the keys that
+    hold both weigh at least ``least_shared``, an SQL expression of these columns
+    (``n`` of the one node is ``n2`` of the other); null means never.  ``verify(pairs(a, b))`` returns the pairs that are links.
 
     No link between different components is lost, yet a large group of alike
     nodes isn't expanded into all its pairs, because nodes that are connected
-    already need no further check.  Two passes connect such groups: each node is
-    checked against the one node that is the smallest (then the largest) of most
-    of its keys.  The last pass takes every pair that still shares keys across
+    already need no further check.  Three passes connect such groups: each node is
+    checked against the one node that comes first in most of its keys, in another
+    order each time.  The last pass takes every pair that still shares keys across
     components.
     """
     links = component = done = None
-    for step in ("min", "max", "all"):
+    about = [c for c in postings.columns if c not in ("key", "node", "weight")]
+    renamed = [F.col(f"y.{c}").alias(f"{c}2") for c in about]
+    for step in ("node", "-node", "xxhash64(node)", "all"):
         current = postings.withColumn("c", F.col("node")) if component is None else (
             postings.join(component, "node", "left").withColumn("c", F.coalesce("component", "node")).drop("component"))
         # Keys whose nodes are all connected are finished.
-        chief = F.max_by if step == "max" else F.min_by
-        ends = (current.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), chief(F.struct("node", "n", "c"), "node").alias("y"))
+        order = F.expr("node" if step == "all" else step)
+        ends = (current.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.min_by(F.struct("node", *about, "c"), order).alias("y"))
                 .where("low <> high"))
         if step == "all":
             current = stored(current.join(ends.select("key"), "key", "left_semi"), "open-keys")
-            met = current.join(current.select("key", F.col("node").alias("other"), F.col("n").alias("m"), F.col("c").alias("d")), "key").where("node < other")
+            met = current.join(current.select("key", F.struct("node", *about, "c").alias("y")).select("key", F.col("y.node").alias("other"), *renamed, F.col("y.c").alias("d")), "key").where("node < other")
         else:
-            met = current.join(ends.select("key", F.col("y.node").alias("other"), F.col("y.n").alias("m"), F.col("y.c").alias("d")), "key")
+            met = current.join(ends.select("key", F.col("y.node").alias("other"), *renamed, F.col("y.c").alias("d")), "key")
         met = (met.where("c <> d").withColumn("least", F.expr(least_shared)).where("least IS NOT NULL")
                .groupBy("node", "other", "least").agg(F.sum("weight").alias("shared")))
         if step == "all":

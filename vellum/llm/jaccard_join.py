@@ -170,9 +170,9 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, similarity: Fra
     p, q = similarity.numerator, similarity.denominator
     # Similar sets share `both` shingles or more.  The prefix that ends first in the common order
     # then has at least this many in the other prefix as well.
-    both = f"(({p} * (n + m) + {p + q - 1}) div {p + q})"
-    least_shared = (f"CASE WHEN {q} * least(n, m) >= {p} * greatest(n, m) "
-                    f"THEN {both} + 1 - (({p} * greatest(n, m) + {q - 1}) div {q}) END")
+    both = f"(({p} * (n + n2) + {p + q - 1}) div {p + q})"
+    least_shared = (f"CASE WHEN {q} * least(n, n2) >= {p} * greatest(n, n2) "
+                    f"THEN {both} + 1 - (({p} * greatest(n, n2) + {q - 1}) div {q}) END")
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(names, "doc_id")

@@ -25,6 +25,8 @@ WIDTH = 9
 #: Lines link from this similarity (in percent) on.  Bands find a pair at the threshold in 98 of 100 cases, one at 90 % always.
 PERCENT = 80
 BANDS, BAND_SLOTS = 8, 4
+#: Of the signature's 32 slots, 5 differ on average at the threshold; more than this many do once in a thousand times.
+MOST_UNLIKE = 11
 SLICE = 1 << 18
 FILTER_BITS = 1 << 23
 
@@ -61,11 +63,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.zeros((len(values), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(BAND_SLOTS):
             keys = mix(keys * np.uint64(31) + values[:, k::BAND_SLOTS])
+        # Two bits of each slot: enough to tell most unlike lines apart before their texts are fetched.
+        sketch = np.zeros(len(values), np.uint64)
+        for k in range(slots):
+            sketch |= (mix(values[:, k]) & np.uint64(3)) << np.uint64(2 * k)
         kept = pa.array(size > 0)
         n = np.bincount((different >> np.uint64(38)).astype(np.int64), minlength=len(size))[size > 0]
         rest = [batch.column(c).filter(kept) for c in ("own", "doc_id", "line_no", "node")]
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([*rest, pa.array(n, pa.int32()), lists], ["own", "doc_id", "line_no", "node", "n", "keys"])
+        yield pa.RecordBatch.from_arrays([*rest, pa.array(n, pa.int32()), pa.array(sketch.view(np.int64)), lists], ["own", "doc_id", "line_no", "node", "n", "sketch", "keys"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -104,12 +110,12 @@ def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataF
     own = F.xxhash64("doc_id", "text")
     lines = (documents.select(own.alias("own"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("line", F.trim("line")).withColumn("node", F.xxhash64(F.lower("line"))))
-    places = stored(lines.mapInArrow(_signatures, "own long, doc_id long, line_no int, node long, n int, keys array<long>"), "lines")
+    places = stored(lines.mapInArrow(_signatures, "own long, doc_id long, line_no int, node long, n int, sketch long, keys array<long>"), "lines")
     first = F.min(F.struct("doc_id", "own", "line_no")).alias("first")
-    different = stored(places.groupBy("node").agg(first, F.count("*").alias("copies"), F.min("n").alias("n"), F.min("keys").alias("keys")), "different-lines")
-    keys = different.select("node", "n", F.explode("keys").alias("key"))
+    different = stored(places.groupBy("node").agg(first, F.count("*").alias("copies"), F.min("n").alias("n"), F.min("sketch").alias("sketch"), F.min("keys").alias("keys")), "different-lines")
+    keys = different.select("node", "n", "sketch", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("key")
-    postings = stored(keys.join(shared, "key", "left_semi").select("key", "node", "n", F.lit(1).cast("long").alias("weight")), "line-keys")
+    postings = stored(keys.join(shared, "key", "left_semi").select("key", "node", "n", "sketch", F.lit(1).cast("long").alias("weight")), "line-keys")
 
     def verify(pairs: DataFrame) -> DataFrame:
         bit = F.pmod("node", F.lit(FILTER_BITS))
@@ -121,8 +127,10 @@ def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataF
         return (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
                 .mapInArrow(lambda batches: _alike(batches, percent), "a long, b long"))
 
-    # Set sizes of alike lines differ by at most the threshold.
-    groups = linked_components(postings, f"CASE WHEN 100 * least(n, m) + 100 >= {percent} * greatest(n, m) THEN 1 END", verify)
+    # Set sizes of alike lines differ by at most the threshold, and few slots of their signatures do.
+    other = "(sketch ^ sketch2)"
+    slots = f"bit_count(({other} | shiftrightunsigned({other}, 1)) & {0x5555555555555555})"
+    groups = linked_components(postings, f"CASE WHEN 100 * least(n, n2) + 100 >= {percent} * greatest(n, n2) AND {slots} <= {MOST_UNLIKE} THEN 1 END", verify)
     named = different.join(groups, "node", "left").withColumn("line_group", F.coalesce("component", "node"))
     keepers = named.where("component IS NOT NULL").groupBy("line_group").agg(F.min("first").alias("keeper"))
     repeated = (named.where("component IS NOT NULL OR copies > 1").join(keepers, "line_group", "left")

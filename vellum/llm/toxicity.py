@@ -68,6 +68,13 @@ class TextNetwork:
         self.base = np.float32(0)
         self.thresholds = np.zeros(len(FUNCTION_WORDS), np.float32)
 
+    @classmethod
+    def without_examples(cls) -> TextNetwork:
+        """With nothing to learn from, everything is clean."""
+        network = cls()
+        network.table[:], network.base = 0, np.float32(-5)
+        return network
+
     def _rows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mask = np.uint64(ROWS - 1)
         return (hashes & mask).astype(np.int64), ((hashes >> np.uint64(32)) & mask).astype(np.int64)
@@ -169,8 +176,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.arange(len(texts)) % 5 > 0  # a fifth sets the thresholds
         network.train([x for x, k in zip(texts, kept, strict=True) if k], toxic[kept])
         network.calibrate(*(([x for x, k in zip(texts, kept, strict=True) if not k], toxic[~kept]) if 0 < toxic[~kept].sum() < (~kept).sum() else (texts, toxic)))
-    else:  # nothing to learn from: everything is clean
-        network.table[:], network.base = 0, np.float32(-5)
+    else:
+        network = TextNetwork.without_examples()
     data = pickle.dumps(network)
     for at in range(0, len(data), 1 << 22):
         yield pa.record_batch({"at": pa.array([at]), "part": pa.array([data[at:at + (1 << 22)]])})
@@ -196,6 +203,8 @@ def train_network(documents: DataFrame, labels: DataFrame, held_out: bool = True
     texts = documents.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
     parts = (texts.mapInArrow(_words, "toxic int, words binary").repartition(1).sortWithinPartitions(F.xxhash64("words"))
              .mapInArrow(_learn, "at long, part binary").collect())
+    if not parts:  # no labelled text at all
+        return TextNetwork.without_examples()
     return pickle.loads(b"".join(bytes(r["part"]) for r in sorted(parts, key=lambda r: r["at"])))
 
 
