@@ -761,11 +761,11 @@ def strict_validation(spark: SparkSession, root: str) -> DataFrame:
     sj = L.scores_judged(it).where("accepted")
     lay = L.scores_layout(it).select("file_id", "quiz_pos", "quiz_pct_pos", "ka_pos", "minutes_pos")
     sc = (sj.select("file_id", "row_idx", "cells").join(per_file(lay, it), "file_id")
-          .select("file_id", "row_idx", cell("quiz_pos").alias("quiz_score_raw"),
+          .select("file_id", "row_idx", cell("quiz_pos").alias("quiz_raw"),
                   cell("quiz_pct_pos").alias("quiz_pct_raw"), cell("ka_pos").alias("ka_score_raw"),
-                  cell("minutes_pos").alias("learning_minutes_raw")))
+                  cell("minutes_pos").alias("minutes_raw")))
     act = L.activity_judged(it).where("accepted")
-    return (MT.strict_validation(sc, "scores", ["quiz_score", "quiz_pct", "ka_score", "learning_minutes"])
+    return (MT.strict_validation(sc, "scores", ["quiz", "quiz_pct", "ka_score", "minutes"])
             .unionByName(MT.strict_validation(act, "activity", L.ACTIVITY_COUNTER_NAMES)))
 
 

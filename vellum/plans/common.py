@@ -79,7 +79,8 @@ def cell(pos: str | Column) -> Column:
 
 def json_keys(hdr: str = "hdr") -> Column:
     """Header names for a raw-row JSON object: empty names become
-    ``Unnamed: i`` and a repeated name ``t`` becomes ``t.1``, ``t.2`` …"""
+    ``Unnamed: i`` and a repeated name ``t`` becomes ``t.1``, ``t.2`` …  Where a
+    column has that name already, its place is added."""
     named = F.transform(F.col(hdr), lambda h, i: F.when(h == "", F.concat(F.lit("Unnamed: "), i.cast("string")))
                         .otherwise(h))
 
@@ -87,7 +88,9 @@ def json_keys(hdr: str = "hdr") -> Column:
         earlier = F.size(F.filter(F.slice(named, 1, i), lambda x: x == h))
         return F.when(earlier > 0, F.concat(h, F.lit("."), earlier.cast("string"))).otherwise(h)
 
-    return F.transform(named, rename)
+    renamed = F.transform(named, rename)
+    return F.transform(renamed, lambda h, i: F.when(F.array_contains(F.slice(renamed, 1, i), h), F.concat(h, F.lit("#"), i.cast("string")))
+                       .otherwise(h))
 
 
 def raw_row_json(keys: str = "raw_keys") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"vellum-{name}-{uuid.uuid4().hex[:12]}")
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return it read back, so that every
+    reader sees the same rows (ids that depend on the placement of rows, say)."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet.
+
+    Any other failure is raised: a table that can't be read isn't an empty one.
+    """
+    try:
+        return spark.read.options(**({"basePath": base_path} if base_path else {})).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vellum.operators.sequence import ordinal_within
+from vellum.session import write_once
 
 # Read no cell text as null: empty fields stay '', so only the absent trailing
 # fields of a short record are null.
@@ -52,10 +52,9 @@ def write_csv_exports(files: DataFrame, rows: DataFrame, path: str) -> None:
 def scan_csv_exports(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Positional Bronze frame (file_id, row_idx, cells) of every CSV under ``path``.
 
-    ``width`` is the widest record; fields beyond it would be dropped, so
-    callers pass the maximum of header and row widths.
+    ``width`` is the widest record; the scan fails on a wider one.
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
     raw = (spark.read.schema(schema)
            .option("multiLine", "true").option("quote", '"').option("escape", '"')
            .option("header", "false").option("mode", "PERMISSIVE")
@@ -63,8 +62,11 @@ def scan_csv_exports(spark: SparkSession, path: str, width: int) -> DataFrame:
            .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", _NO_NULL_TOKEN)
            .csv(path)
            .withColumn("_mid", F.monotonically_increasing_id()))
-    cells = F.filter(F.array(*[F.col(f"_c{i}") for i in range(width)]), lambda c: c.isNotNull())
-    framed = raw.select(F.col("file_id").cast("long").alias("file_id"), "_mid", cells.alias("cells"))
-    numbered = ordinal_within(framed, "_mid", ["file_id"])
-    return (numbered.where(F.col("ordinal") > 0)
-            .select("file_id", (F.col("ordinal") - 1).alias("row_idx"), "cells"))
+    too_wide = F.raise_error(F.concat(F.lit(f"a record has more than {width} fields in file "), F.col("file_id").cast("string")))
+    cells = F.when(F.col(f"_c{width}").isNotNull(), too_wide.cast("array<string>")).otherwise(
+        F.filter(F.array(*[F.col(f"_c{i}") for i in range(width)]), lambda c: c.isNotNull()))
+    # One task reads a multi-line file from its start, so ids count its records without gaps.
+    framed = write_once(raw.select(F.col("file_id").cast("long").alias("file_id"), "_mid", cells.alias("cells")), "csv-records")
+    heads = framed.groupBy("file_id").agg(F.min("_mid").alias("_head"))
+    return (framed.join(heads, "file_id").where(F.col("_mid") > F.col("_head"))
+            .select("file_id", (F.col("_mid") - F.col("_head") - 1).alias("row_idx"), "cells"))
