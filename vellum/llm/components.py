@@ -64,42 +64,45 @@ def components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def linked_components(postings: DataFrame, least_shared: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_components(postings: DataFrame, may_link: str, verify: Callable[[DataFrame], DataFrame], central: str = "held") -> DataFrame:
     """``(node, component)`` of all nodes that verified links join.
 
     ``postings(key, node, weight, ...)`` lists the nodes under each key with any
-    columns that describe a node.  Two nodes are a candidate pair if the keys that
-    hold both weigh at least ``least_shared``, an SQL expression of these columns
-    (``n`` of the one node is ``n2`` of the other); null means never.  ``verify(pairs(a, b))`` returns the pairs that are links.
+    columns that describe a node there.  Two nodes are a candidate pair if ``may_link``,
+    an SQL condition on these columns (``n`` of the one node is ``n2`` of the other),
+    holds under a key of both.  ``verify(pairs(a, b))`` returns the pairs that are links.
 
     No link between different components is lost, yet a large group of alike
     nodes isn't expanded into all its pairs, because nodes that are connected
-    already need no further check.  Three passes connect such groups: each node is
-    checked against the one node that comes first in most of its keys, in another
-    order each time.  The last pass takes every pair that still shares keys across
-    components.
+    already need no further check.  Two passes connect such groups: each node is
+    checked against the one node that comes first in most of its keys.  In the first
+    pass that is the most ``central`` one, an SQL expression of ``held``, the number
+    of a node's keys: a text shares more keys than its changed copies do.  The second
+    pass takes another order, and the last one every pair that still shares keys
+    across components.
     """
     links = component = done = None
     about = [c for c in postings.columns if c not in ("key", "node", "weight")]
     renamed = [F.col(f"y.{c}").alias(f"{c}2") for c in about]
-    for step in ("node", "-node", "xxhash64(node)", "all"):
+    held = postings.groupBy("node").agg(F.count("*").alias("held"))
+    for step in (f"-({central})", "xxhash64(node)", "all"):
         current = postings.withColumn("c", F.col("node")) if component is None else (
             postings.join(component, "node", "left").withColumn("c", F.coalesce("component", "node")).drop("component"))
         # Keys whose nodes are all connected are finished.
-        order = F.expr("node" if step == "all" else step)
-        ends = (current.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.min_by(F.struct("node", *about, "c"), order).alias("y"))
-                .where("low <> high"))
         if step == "all":
-            current = stored(current.join(ends.select("key"), "key", "left_semi"), "open-keys")
-            met = current.join(current.select("key", F.struct("node", *about, "c").alias("y")).select("key", F.col("y.node").alias("other"), *renamed, F.col("y.c").alias("d")), "key").where("node < other")
+            open_keys = current.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("key")
+            current = stored(current.join(open_keys, "key", "left_semi"), "open-keys")
+            others = current.select("key", F.struct("node", *about, "c").alias("y"))
         else:
-            met = current.join(ends.select("key", F.col("y.node").alias("other"), *renamed, F.col("y.c").alias("d")), "key")
-        met = (met.where("c <> d").withColumn("least", F.expr(least_shared)).where("least IS NOT NULL")
-               .groupBy("node", "other", "least").agg(F.sum("weight").alias("shared")))
+            ranked = current.join(held, "node") if "held" in step else current
+            others = (ranked.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.min_by(F.struct("node", *about, "c"), F.struct(F.expr(step), "node")).alias("y"))
+                      .where("low <> high"))
+        met = (current.join(others.select("key", F.col("y.node").alias("other"), *renamed, F.col("y.c").alias("d")), "key")
+               .where("c <> d").where(may_link))
         if step == "all":
-            pairs = met.where("shared >= least").select(F.col("node").alias("a"), F.col("other").alias("b"))
-        else:  # a pair's other keys may have another chief, so half is enough
-            pairs = (met.where("2 * shared >= least").groupBy("node").agg(F.max_by("other", "shared").alias("other"))
+            pairs = met.where("node < other").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+        else:
+            pairs = (met.groupBy("node", "other").agg(F.sum("weight").alias("shared")).groupBy("node").agg(F.max_by("other", "shared").alias("other"))
                      .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")

@@ -4,8 +4,8 @@ Two documents link when their sets of distinct 5-word shingles have a Jaccard
 similarity of at least 0.8.  If two sets are that similar, then their prefixes
 (the rarest fifth of each, in one order for the whole corpus) share a shingle.
 Documents with the same prefix and set size form a group; only groups meet
-under the shingles of their prefixes, filtered by size and by how many of them
-they share.  What remains is expanded to members and checked on whole sets.
+under the shingles of their prefixes, filtered by size and by the places of the
+shared shingle.  What remains is expanded to members and checked on whole sets.
 
 Sets are kept as sorted 48-bit hashes of shingles.
 """
@@ -157,22 +157,21 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, similarity: Fra
                                 "doc_id long, n long, digest binary, family long, prefix array<long>")
     # Groups meet under the shingles of their prefixes; most shingles have one group.
     under = Window.partitionBy("key")
-    shared = stored(prefixes.select("family", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("key"))
+    shared = stored(prefixes.select("family", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "key"))
                     .withColumn("alone", F.min("family").over(under) == F.max("family").over(under))
                     .where("NOT alone").drop("alone").distinct(), "shared-shingles")
     # Members of a group: one document for each different set.
     classes = stored(prefixes.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("family").alias("family"), F.first("n").cast("int").alias("n")), "classes")
     several = classes.groupBy("family").agg(F.count("*").alias("m")).where("m > 1").select("family")
-    within = classes.join(several, "family", "left_semi").select(F.col("family").alias("key"), "node", "n", F.lit(1 << 40).alias("weight"))
-    postings = stored(shared.join(classes.select("family", "node"), "family").select("key", "node", "n", F.lit(1).cast("long").alias("weight")).unionByName(within), "postings")
+    within = classes.join(several, "family", "left_semi").select(F.col("family").alias("key"), "node", "n", F.lit(0).alias("place"), F.lit(1 << 40).alias("weight"))
+    postings = stored(shared.join(classes.select("family", "node"), "family").select("key", "node", "n", "place", F.lit(1).cast("long").alias("weight")).unionByName(within), "postings")
 
     names = classes.select(F.col("node").alias("doc_id"), "digest")
     p, q = similarity.numerator, similarity.denominator
-    # Similar sets share `both` shingles or more.  The prefix that ends first in the common order
-    # then has at least this many in the other prefix as well.
+    # Similar sets share `both` shingles or more, all of them at or after the first shared one in
+    # the common order.  So under that one, enough shingles must be left in each of the two sets.
     both = f"(({p} * (n + n2) + {p + q - 1}) div {p + q})"
-    least_shared = (f"CASE WHEN {q} * least(n, n2) >= {p} * greatest(n, n2) "
-                    f"THEN {both} + 1 - (({p} * greatest(n, n2) + {q - 1}) div {q}) END")
+    may_link = f"{q} * least(n, n2) >= {p} * greatest(n, n2) AND least(n - place, n2 - place2) >= {both}"
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(names, "doc_id")
@@ -181,7 +180,7 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, similarity: Fra
         return (pairs.join(names.toDF("a", "of_a"), "a").join(names.toDF("b", "of_b"), "b").join(x, ["a", "of_a"]).join(y, ["b", "of_b"])
                 .select("a", "b", "x", "y").mapInArrow(lambda batches: _overlaps(batches, similarity), "a long, b long"))
 
-    links = linked_components(postings, least_shared, verify)
+    links = linked_components(postings, may_link, verify, "held / n")
     of_set = classes.join(links, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return (sets.select("doc_id", "n_shingles", "digest").join(of_set, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

@@ -130,7 +130,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataF
     # Set sizes of alike lines differ by at most the threshold, and few slots of their signatures do.
     other = "(sketch ^ sketch2)"
     slots = f"bit_count(({other} | shiftrightunsigned({other}, 1)) & {0x5555555555555555})"
-    groups = linked_components(postings, f"CASE WHEN 100 * least(n, n2) + 100 >= {percent} * greatest(n, n2) AND {slots} <= {MOST_UNLIKE} THEN 1 END", verify)
+    groups = linked_components(postings, f"100 * least(n, n2) + 100 >= {percent} * greatest(n, n2) AND {slots} <= {MOST_UNLIKE}", verify)
     named = different.join(groups, "node", "left").withColumn("line_group", F.coalesce("component", "node"))
     keepers = named.where("component IS NOT NULL").groupBy("line_group").agg(F.min("first").alias("keeper"))
     repeated = (named.where("component IS NOT NULL OR copies > 1").join(keepers, "line_group", "left")
