@@ -5,7 +5,8 @@ similarity of at least 0.8.  If two sets are that similar, then their prefixes
 (the rarest fifth of each, in one order for the whole corpus) share a shingle.
 Documents with the same prefix and set size form a group; only groups meet
 under the shingles of their prefixes, filtered by size and by the places of the
-shared shingle.  What remains is expanded to members and checked on whole sets.
+shared shingle, then by how many they share.  What remains is expanded to members
+and checked on whole sets.
 
 Sets are kept as sorted 48-bit hashes of shingles.
 """
@@ -173,7 +174,18 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, similarity: Fra
     both = f"(({p} * (n + n2) + {p + q - 1}) div {p + q})"
     may_link = f"{q} * least(n, n2) >= {p} * greatest(n, n2) AND least(n - place, n2 - place2) >= {both}"
 
+    # The prefix that ends first in the common order then has at least this many shingles in the other one too.
+    least_shared = f"({both} + 1 - (({p} * greatest(n, n2) + {q - 1}) div {q}))"
+    keys = postings.where("weight = 1").groupBy("node").agg(F.collect_list("key").alias("keys"))
+    known = stored(classes.select("node", "family", "n").join(keys, "node"), "class-keys")
+
     def verify(pairs: DataFrame) -> DataFrame:
+        # Prefixes are short, so they sort out most pairs before whole sets travel.  Groups are alike in all of theirs.
+        one = classes.join(several, "family", "left_semi").select("node", "family")
+        same = pairs.join(one.toDF("a", "family"), "a").join(one.toDF("b", "family2"), "b").where("family = family2").select("a", "b")
+        near = (pairs.join(known.toDF("a", "family", "n", "keys"), "a").join(known.toDF("b", "family2", "n2", "keys2"), "b")
+                .where(f"family <> family2 AND size(array_intersect(keys, keys2)) >= {least_shared}").select("a", "b"))
+        pairs = stored(near.unionByName(same), "near-pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(names, "doc_id")
         own = needed(sets.select("doc_id", "digest", "shingles"), ids)
         x, y = own.toDF("a", "of_a", "x"), own.toDF("b", "of_b", "y")
