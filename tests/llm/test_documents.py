@@ -70,6 +70,15 @@ def test_license_places_and_labels(spark):
     assert got[3][6] >= 0.8 and got[0][6] == 1 and got[4][6] == 0
 
 
+def test_wrapped_license_notices(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    gpl = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by"
+    own = [mit, "Notes\n\n" + bsd, gpl, bsd.replace("\n", "\r\n# "), "/* " + gpl.replace("\n", "\n *\n * "), mit.replace(" ", "\n"), bsd.replace("\n", "\n" + "other words " * 20 + "\n")]
+    got = [r["labels"] for r in scan_licenses(frame(spark, own)).orderBy("doc_id").collect()]
+    assert got == ["mit", "bsd", "gpl", "bsd", "gpl", "mit", ""]
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.COM/en/x?q#f", "https://www.example.com/en/1", "http://x.com", "http://b.com/", "http://notcom/", "ftp://a.net/es/1", "a.net/es/1", None, "x://h.org/cgi-bin/a", "x://h.org/cgi-binary/a"]
     rows = filter_urls(spark.createDataFrame([(k, url, "r") for k, url in enumerate(urls)], "page_id long, url string, rule string")).orderBy("page_id").collect()

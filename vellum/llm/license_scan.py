@@ -1,10 +1,11 @@
 """Find licence texts in documents: an exact containment join of text blocks with templates.
 
-A block (a line of a document) holds a template if it has at least the given share
-of the template's distinct words.  Words are ordered by the number of documents
-that have them, rarest first.  A block that reaches the share has one of the
-template's first words in this order (its prefix), so prefix words alone fetch
-templates.  Blocks with too few known words, and matches that come too late in
+Notices are often wrapped, so a block is a line of a document with the words that
+follow it, as many as the longest template has.  It holds a template if it has at
+least the given share of the template's distinct words.  Words are ordered by the
+number of documents that have them, rarest first.  A block that reaches the share has
+one of the template's first words in this order (its prefix), so prefix words alone
+fetch templates.  Blocks with too few known words, and matches that come too late in
 either order, are passed over before the words are counted.
 
 Known phrases are also looked up literally, with the places where they stand.
@@ -96,7 +97,10 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES, te
                                                              F.size(F.array_intersect(own["words"], hits)).alias("both")))
             return F.transform(F.filter(shared, lambda own: own["both"] >= own["need"]), lambda own: F.struct(own["label"].alias("label"), (own["both"] / own["size"]).alias("score")))
 
-        blocks = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(_literal(order), F.split(line, SEPARATORS)))
+        # The match is empty, so that the next one can start on the following line.
+        longest = max(len(source.split()) for source in templates)
+        block = rf"(?dm)^(?=([^\n]++(?:{SEPARATORS}+[^{SEPARATORS[1:-2]}]++){{0,{longest}}}+))"
+        blocks = F.transform(F.regexp_extract_all("text", F.lit(block)), lambda own: F.array_intersect(_literal(order), F.split(own, SEPARATORS)))
         found = F.when(F.arrays_overlap("words", _literal(prefix)), F.flatten(F.transform(blocks, in_block))).otherwise(none)
     else:
         found = none
