@@ -172,7 +172,7 @@ def test_segmentations_equal_all_paths(spark, tokenizers):
             todo += [(score + model.pieces[text[at:b]][0], b) for b in range(at + 1, len(text) + 1) if text[at:b] in model.pieces]
             if text[at] not in model.pieces:
                 todo.append((score + model.worst, at + 1))
-        return sorted(found, reverse=True)[:2]
+        return sorted(found, reverse=True)[:3]
 
     for text in own:
         assert [x.score for x in model.encode(text)] == pytest.approx(paths(SPACE + text.replace(" ", SPACE)))

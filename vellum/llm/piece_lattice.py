@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from vellum.llm.common import slices, table
 
 SPACE = "▁"
-BEST = 2
+BEST = 3
 #: Words kept by each Python worker; beyond that it starts anew.
 MOST_WORDS = 400_000
 SPACED = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
