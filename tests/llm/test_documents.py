@@ -61,6 +61,13 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert got == {0: own[0], 1: "\nsecond", 2: "", 3: "", 4: None, 5: "", 6: "  ", 7: own[7]}
 
 
+def test_short_lines_with_a_small_change_go(spark):
+    short, longer = "the ferry leaves at noon from the old pier", "bring a warm coat and solid shoes, as the path along the cliffs is often wet and windy"
+    own = [f"{short}\n{longer}", short.replace("noon", "noom") + "\nstays", longer.replace("solid", "heavy") + "\nstays too", "the train leaves at nine from the new hall"]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(frame(spark, own)).collect()}
+    assert got == {0: own[0], 1: "stays", 2: "stays too", 3: own[3]}
+
+
 def test_license_places_and_labels(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     own = ["Under the MIT License; under the mit-license", "cc  by\nnc", "cc by ncx", notice + " and its documentation files", None, "", "apache license version 2.0 cc by nc", "under the mİt license"]

@@ -1,6 +1,7 @@
 """Remove lines that repeat across documents, also with small changes.
 
-Lines are compared by their sets of character 9-grams.  Signatures of minimum hashes
+Lines are compared by their sets of character 4-grams, short enough for a line of 40
+characters to stay alike when one of them changes.  Signatures of minimum hashes
 put alike lines under common keys, the exact Jaccard similarity decides, and of each
 connected group of lines only the first one stays: the one in the document with the
 smallest id, and there the first.  Blank lines always stay.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from vellum.llm.common import LOWER, mix, powers, slices, stored, table, text_bytes
 from vellum.llm.components import linked_components
 
-WIDTH = 9
+WIDTH = 4
 #: Lines link from this similarity (in percent) on.  Bands find a pair at the threshold in 98 of 100 cases, one at 90 % always.
 PERCENT = 80
 BANDS, BAND_SLOTS = 8, 4
