@@ -200,3 +200,18 @@ def test_toxicity_on_unseen_texts(spark):
     assert sum((got[k] >= 0.5) == (k % 4 == 0) for k in unseen) >= 0.95 * len(unseen)
     odd = score_texts(frame(spark, [None, "", "x" * 99_999]), train_network(frame(spark, []), labels.limit(0))).collect()
     assert len(odd) == 3 and all(0 <= r["score"] < 0.5 for r in odd)
+
+
+def test_toxicity_thresholds_count_all_labels(spark, monkeypatch):
+    from vellum.llm import toxicity
+    monkeypatch.setattr(toxicity, "MOST_TOXIC", 150)
+    monkeypatch.setattr(toxicity, "MOST_CLEAN", 150)
+    dice = random.Random(2)
+    words = ["".join(dice.choices("abcdefgh", k=5)) for _ in range(300)]
+    # Made up for the test: "grobian" stands in all 200 toxic texts, but also in 600 of 3,800 clean ones.
+    own = [" ".join([*dice.choices(words, k=12), *(["grobian"] if k % 5 == 0 else [])]) for k in range(4_000)]
+    toxic = [int(k % 20 == 0) for k in range(4_000)]
+    documents = frame(spark, own)
+    network = toxicity.train_network(documents, spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"), held_out=False)
+    got = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.score_texts(documents, network).collect()}
+    assert sum(got[k] != bool(toxic[k]) for k in range(4_000)) <= 250

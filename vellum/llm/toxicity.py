@@ -27,6 +27,8 @@ MOST_TOXIC, MOST_CLEAN = 4_000, 6_000
 PASSES, STEP, SEED = 4, 0.1, 7
 #: A small sample is passed over more often, until so many documents were seen.
 LEAST_SEEN = 20_000
+#: Outputs are counted in steps of one part in so many, which bounds the rows that set the thresholds.
+FINENESS = 256
 FUNCTION_WORDS = {
     "en": "the of and to in is that it was for with as this by are or", "de": "der die und das den von zu mit sich ist nicht ein eine auf im für",
     "fr": "le la les et des du une est que dans pour qui pas sur au avec", "es": "el los las y en que del por una con para es no se su lo",
@@ -146,21 +148,30 @@ class TextNetwork:
         out[full] += np.maximum(top - self.floor, 0) @ self.out
         return out
 
-    def calibrate(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
-        """For each language, the threshold with the fewest wrong documents, in the middle of equally good ones."""
-        at = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
-        hashes = np.concatenate(texts)
-        out, language = self.outputs(hashes, at), guess_languages(hashes, at)
+    def calibrate(self, language: np.ndarray, toxic: np.ndarray, fitted: np.ndarray, value: np.ndarray, count: np.ndarray) -> None:
+        """For each language, the threshold with the fewest wrong documents, in the middle of equally good ones.
+
+        ``count`` labelled documents have the output ``value / FINENESS``.  Those the
+        network was fitted to look better than others do, so the others of their class
+        stand for them.
+        """
         for k in range(len(FUNCTION_WORDS)):
-            own = language == k if min(labels[language == k].sum(), (1 - labels[language == k]).sum()) >= 5 else np.ones(len(out), bool)
-            order = np.argsort(out[own])
-            value, toxic = out[own][order], labels[own][order]
-            if not 0 < toxic.sum() < len(toxic):
+            own = language == k
+            if min(count[own & ~fitted & (toxic == c)].sum() for c in (0, 1)) < 5:
+                own = np.ones(len(count), bool)
+            weight = np.zeros(len(count))
+            for c in (0, 1):
+                every = own & (toxic == c)
+                new = every & ~fitted if (every & ~fitted).any() else every
+                weight[new] = count[new] * (count[every].sum() / max(count[new].sum(), 1))
+            each, at = np.unique(value[weight > 0], return_inverse=True)
+            missed, false = (np.bincount(at, (weight * (toxic == c))[weight > 0], len(each)) for c in (1, 0))
+            if len(each) < 2 or not missed.any() or not false.any():
                 continue
-            # Between value[i - 1] and value[i]: toxic ones below are missed, clean ones above are false.
-            wrong = np.cumsum(toxic)[:-1] + np.cumsum((1 - toxic)[::-1])[::-1][1:]
-            best = np.flatnonzero(wrong == wrong.min())
-            self.thresholds[k] = (value[best[0]] + value[best[-1] + 1]) / 2
+            # Between each[i] and each[i + 1]: toxic ones below are missed, clean ones above are false.
+            wrong = np.cumsum(missed)[:-1] + np.cumsum(false[::-1])[::-1][1:]
+            best = np.flatnonzero(wrong <= wrong.min() + 1e-6)
+            self.thresholds[k] = (each[best[0]] + each[best[-1] + 1]) / 2 / FINENESS
 
     def scores(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.outputs(hashes, at) - self.thresholds[guess_languages(hashes, at)], -500, 500)))
@@ -172,12 +183,9 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("words")]
         labels += batch.column("toxic").to_pylist()
     network, toxic = TextNetwork(), np.array(labels, np.float64)
-    if texts and 0 < toxic.sum() < len(toxic):
-        kept = np.arange(len(texts)) % 5 > 0  # a fifth sets the thresholds
-        network.train([x for x, k in zip(texts, kept, strict=True) if k], toxic[kept])
-        network.calibrate(*(([x for x, k in zip(texts, kept, strict=True) if not k], toxic[~kept]) if 0 < toxic[~kept].sum() < (~kept).sum() else (texts, toxic)))
-    else:
-        network = TextNetwork.without_examples()
+    if not 0 < toxic.sum() < len(toxic):
+        return
+    network.train(texts, toxic)
     data = pickle.dumps(network)
     for at in range(0, len(data), 1 << 22):
         yield pa.record_batch({"at": pa.array([at]), "part": pa.array([data[at:at + (1 << 22)]])})
@@ -193,19 +201,39 @@ def train_network(documents: DataFrame, labels: DataFrame, held_out: bool = True
     """Learn from ``documents(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     With ``held_out``, documents whose ``crc32(doc_id) % 5`` is 0 aren't used.  The
-    sample is bounded, so one task trains on it.
+    sample that the network is fitted to is bounded, so one task trains on it; all
+    labelled documents count for the thresholds.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IN (0, 1)").distinct()
+    documents = documents.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL")
     if held_out:
-        known = known.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0)
+        used = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
+        known, documents = known.where(used), documents.where(used)
     order = F.xxhash64("doc_id")
-    sample = known.where("toxic = 1").orderBy(order).limit(MOST_TOXIC).unionByName(known.where("toxic = 0").orderBy(order).limit(MOST_CLEAN))
-    texts = documents.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
-    parts = (texts.mapInArrow(_words, "toxic int, words binary").repartition(1).sortWithinPartitions(F.xxhash64("words"))
-             .mapInArrow(_learn, "at long, part binary").collect())
-    if not parts:  # no labelled text at all
+    # A fifth is left for the thresholds alone, unless a class is then missing.
+    for own in (known.where(F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(5)) > 0), known):
+        sample = own.where("toxic = 1").orderBy(order).limit(MOST_TOXIC).unionByName(own.where("toxic = 0").orderBy(order).limit(MOST_CLEAN))
+        parts = (documents.join(F.broadcast(sample), "doc_id").select("toxic", "text").mapInArrow(_words, "toxic int, words binary")
+                 .repartition(1).sortWithinPartitions(F.xxhash64("words")).mapInArrow(_learn, "at long, part binary").collect())
+        if parts:
+            break
+    else:
         return TextNetwork.without_examples()
-    return pickle.loads(b"".join(bytes(r["part"]) for r in sorted(parts, key=lambda r: r["at"])))
+    network = pickle.loads(b"".join(bytes(r["part"]) for r in sorted(parts, key=lambda r: r["at"])))
+    sent = documents.sparkSession.sparkContext.broadcast(network)
+
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            hashes, at = _hashes(batch.column("text"))
+            value = np.rint(sent.value.outputs(hashes, at) * FINENESS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(guess_languages(hashes, at), pa.int64()), pa.array(value)], ["doc_id", "language", "value"])
+
+    # Outputs are made before the join, so that no text travels.
+    schema = documents.select("doc_id", F.lit(0).cast("long").alias("language"), F.lit(0).cast("long").alias("value")).schema
+    labelled = known.join(F.broadcast(sample.withColumn("fitted", F.lit(True))), ["doc_id", "toxic"], "left").withColumn("fitted", F.coalesce("fitted", F.lit(False)))
+    counts = documents.mapInArrow(outputs, schema).join(labelled, "doc_id").groupBy("language", "toxic", "fitted", "value").count().toPandas()
+    network.calibrate(*(counts[c].to_numpy() for c in ("language", "toxic", "fitted", "value", "count")))
+    return network
 
 
 def score_texts(documents: DataFrame, network: TextNetwork) -> DataFrame:
