@@ -163,6 +163,15 @@ def test_token_files_round_trip(spark, tokenizers, tmp_path):
     assert bytes(read_token_files(spark, f"file://{tmp_path}/files", 5).first()["ids"]) == ids[5].tobytes()
 
 
+def test_dictionary_sample_covers_the_table(spark, tokenizers, tmp_path, monkeypatch):
+    from vellum.llm import token_files
+    seen = []
+    monkeypatch.setattr(token_files, "SAMPLE_DOCUMENTS", 40)
+    monkeypatch.setattr(token_files, "train_dictionary", lambda samples: seen.extend(samples) or b"")
+    token_files.write_token_files(frame(spark, ["first source"] * 400 + ["second source"] * 400), str(tmp_path / "files"), f"{tokenizers}/word_bpe_49k.json")
+    assert len(seen) == 40 and len(set(seen)) == 2
+
+
 def test_segmentations_equal_all_paths(spark, tokenizers):
     from vellum.llm.piece_lattice import SPACE, best_segmentations, decode_ids, lattice
     path = f"{tokenizers}/piece_bpe_32k.model"

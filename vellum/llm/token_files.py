@@ -85,7 +85,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sample = texts.select(F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")).where("length(text) > 0").limit(SAMPLE_DOCUMENTS)
+    # Picked by a hash, so that the sample has documents from all over the table.
+    sample = (texts.select("doc_id", F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")).where("length(text) > 0")
+              .orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).select("text"))
     encode = encoder(tokenizer).encode
     dictionary = train_dictionary([encode(text)[:4 * SAMPLE_IDS] for (text,) in sample.toLocalIterator()])
     spark.createDataFrame([(hashlib.sha256(dictionary).hexdigest(), dictionary)], "name string, content binary").write.parquet(os.path.join(folder, "dictionary"))
