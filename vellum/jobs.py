@@ -14,6 +14,7 @@ job is called through the lower-level functions with an explicit clock.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +28,22 @@ from vellum.operators.headers import gate_expression, header_drift, normalize_he
 from vellum.operators.headers import resolve_columns as resolve_cols
 from vellum.operators.headers import with_header_keys
 from vellum.operators.routing import route_files as route
-from vellum.operators.routing import source_uri
+from vellum.operators.routing import routed, source_uri
 from vellum.operators.sequence import ordinal_within
+from vellum.plans import exports
 from vellum.plans import gold as G
 from vellum.plans import identity as ID
 from vellum.plans import loaders as L
 from vellum.plans import marts as MT
 from vellum.plans import monitor as M
 from vellum.plans import runs as R
-from vellum.plans.common import default_clock, files_are_small, per_file, ungated
-from vellum.session import scratch_path
+from vellum.plans.common import default_clock, files_are_small, per_file, timestamp_lit, ungated
+from vellum.plans.load import judge, load_files, pending_files, write_rejects
+from vellum.session import scratch_path, write_once
 from vellum.sinks import Warehouse, batch_id_of, check_required
 from vellum.sources.events import normalize_events
+from vellum.sources.objects import as_landed, read_objects
+from vellum.store import REJECTS, SILVER, Store
 from vellum.functions.sentiment import score_unlabelled
 from vellum.sources.intake import Intake
 
@@ -104,20 +109,17 @@ def gate_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def header_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Per registration file: expected headers missing and unexpected headers present."""
-    from vellum.operators.routing import routed
     return header_drift(routed(_intake(spark, root).files, "registrations"))
 
 
 def program_from_path(spark: SparkSession, root: str) -> DataFrame:
     """Programme code of each registration file from its object name."""
-    from vellum.operators.routing import routed
     f = routed(_intake(spark, root).files, "registrations")
     return f.select("file_id", program_expr("object_name").alias("program_selection"))
 
 
 def feedback_type_from_path(spark: SparkSession, root: str) -> DataFrame:
     """Feedback form type of each feedback file from its object name."""
-    from vellum.operators.routing import routed
     f = routed(_intake(spark, root).files, "feedback")
     return f.select("file_id", feedback_type_expr("object_name").alias("feedback_type"))
 
@@ -380,6 +382,31 @@ def ingest_feedback(spark: SparkSession, root: str) -> DataFrame:
     return _ingest_simple(spark, root, "feedback")
 
 
+def _store(spark: SparkSession) -> Store:
+    """A fresh store in the shared folder; the identity map has a folder of its own."""
+    return Store(spark, scratch_path(spark, "store"), scratch_path(spark, "restricted"))
+
+
+def ingest_raw_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Load registration forms from the bytes of stored CSV and workbook files."""
+    it = _intake(spark, root)
+    forms = routed(it.objects, "registrations")
+    files, rows = as_landed(forms, write_once(read_objects(forms), "decoded-forms"))
+    it = it.with_tables(files=files, rows=rows)
+    store = _store(spark)
+    load_files(store, it, files, default_clock(it), pipelines=["registrations"])
+    return store.silver("registrations").withColumnRenamed("file_id", "object_id").select(*[c if c != "file_id" else "object_id" for c in L.REGISTRATION_COLUMNS])
+
+
+def load_new_files(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled run: load every object that no loader has loaded successfully yet.
+
+    A newer upload replaces what Silver holds of its source.
+    """
+    it = _intake(spark, root)
+    return load_files(_store(spark), it, pending_files(it, it.runs), default_clock(it), replace=True, log_skipped=False).select("pipeline", "file_id", "status", "row_count", "error_count")
+
+
 def append_silver_batch(spark: SparkSession, root: str) -> DataFrame:
     """Append one batch of registrations twice; the stored rows equal one copy."""
     it = _intake(spark, root)
@@ -412,6 +439,18 @@ def upsert_identity(spark: SparkSession, root: str) -> DataFrame:
                          "source_file")
 
 
+def identity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every learner's entry in the identity map, and when it held.
+
+    The history with e-mails stays in the restricted folder.
+    """
+    it = _intake(spark, root)
+    clock = default_clock(it)
+    changes = _identity_firsts(L.registration_judged(it, clock=clock)).withColumn("updated_at", timestamp_lit(clock))
+    stored = write_once(ID.identity_versions(it.identities, changes), "restricted-identity-history")
+    return stored.select("learner_id", "version", "file_id", "full_name_raw", "source_file", "valid_from", "valid_to", "name_changed")
+
+
 def resolve_learner(spark: SparkSession, root: str) -> DataFrame:
     """Learner id of score, activity and feedback rows: by e-mail, else a unique name."""
     it = _intake(spark, root)
@@ -458,7 +497,15 @@ def quarantine_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    return R.row_rejects(_intake(spark, root))
+    """Store the rejects of all loaders, and read back the rejected rows."""
+    it = _intake(spark, root)
+    clock, store = default_clock(it), _store(spark)
+    load = store.begin()
+    write_rejects(store, load, it, judge(it, clock), clock)
+    store.commit(load)
+    rows = [store.read(REJECTS[p]).where("row_idx IS NOT NULL").select(F.lit(p).alias("pipeline"), "file_id", "row_idx", "source_file", "ingestion_time", "reject_reason", "raw_row")
+            for p in ("registrations", "scores", "activity")]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def reject_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -466,7 +513,12 @@ def reject_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_run_log(spark: SparkSession, root: str) -> DataFrame:
-    return R.write_run_log(_intake(spark, root))
+    """Load every object; the earlier log and the rows that this load appends."""
+    it = _intake(spark, root)
+    store = _store(spark)
+    load_files(store, it, it.files, default_clock(it))
+    new = store.run_log().drop("file_id").select("run_id", "source", "pipeline", "status", "row_count", "error_count", "message", "timestamp")
+    return it.runs.withColumn("pipeline", F.lit(None).cast("string")).select(*new.columns).unionByName(new)
 
 
 def skip_processed(spark: SparkSession, root: str) -> DataFrame:
@@ -510,17 +562,11 @@ def current_silver_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reload_corrected_files(spark: SparkSession, root: str) -> DataFrame:
-    """Reload every source from its newest upload, superseding earlier uploads."""
+    """Load every source again, whatever the log says; its newest upload replaces earlier ones."""
     it = _intake(spark, root)
-    rows = current_silver_rows(spark, root)
-    wh = _warehouse(spark)
-    status = R.run_status(it)
-    current = rows.select("file_id").distinct()
-    clock = default_clock(it)
-    wh.append_batch("pipeline_run_log",
-                    R.run_log_rows(status.join(current, "file_id", "left_semi"), clock).drop("pipeline"),
-                    "reload")
-    return rows.select("pipeline", "file_id", "row_idx", "source_file")
+    store = _store(spark)
+    load_files(store, it, it.files, default_clock(it), replace=True)
+    return reduce(DataFrame.unionByName, [store.silver(p).select(F.lit(p).alias("pipeline"), "file_id", "row_idx", "source_file") for p in SILVER])
 
 
 # ---------------------------------------------------------------------------
@@ -781,6 +827,26 @@ def ingest_social_metrics(spark: SparkSession, root: str) -> DataFrame:
     return MT.ingest_social_metrics(_intake(spark, root))
 
 
+def ingest_competitor_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Competitors' metrics by date from matrix-like workbooks; competitors have a dimension of their own."""
+    base = scratch_path(spark, "competitors")
+    metrics = write_once(exports.competitor_metrics(_intake(spark, root).objects), "competitor-metrics")
+    exports.dim_competitor(metrics).write.parquet(f"{base}/dim_competitor")
+    names = spark.read.parquet(f"{base}/dim_competitor")
+    metrics.join(names, "competitor").drop("competitor").write.parquet(f"{base}/fact_competitor")
+    return spark.read.parquet(f"{base}/fact_competitor").join(names, "competitor_id").select("competitor", "metric", "metric_date", "value")
+
+
+def social_metrics_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors and engagement of the company page by day; each stored export is logged."""
+    objects, base = _intake(spark, root).objects, scratch_path(spark, "social")
+    kinds = [exports.export_rows(objects, prefix) for prefix in (exports.VISITORS, exports.ENGAGEMENT)]
+    exports.social_metrics_daily(*[rows for _, rows in kinds]).write.parquet(f"{base}/social_metrics_daily")
+    for files, rows in kinds:
+        exports.export_log(files, rows).write.mode("append").parquet(f"{base}/run_log")
+    return spark.read.parquet(f"{base}/social_metrics_daily")
+
+
 def ingest_video_metrics(spark: SparkSession, root: str) -> DataFrame:
     return MT.ingest_video_metrics(_intake(spark, root))
 
@@ -864,21 +930,16 @@ def stream_ingest_files(spark: SparkSession, root: str) -> DataFrame:
     from vellum.streaming.ingest import ingest_files_stream, median_time, stage_by_time
     it = _intake(spark, root)
     base = scratch_path(spark, "files-stream")
-    arrivals = f"{base}/arrivals"
-    wh = Warehouse(spark, f"{base}/warehouse")
-    clock = default_clock(it)
-    checkpoint = f"{base}/checkpoint"
+    arrivals, checkpoint = f"{base}/arrivals", f"{base}/checkpoint"
+    store, clock = _store(spark), default_clock(it)
     # Objects landed up to the median time arrive first; the stream stops and
     # resumes from its checkpoint when the rest arrives.
     mid = median_time(it.files, "landed_at")
     stage_by_time(it.files.where(F.col("landed_at") <= mid), "landed_at", arrivals, pieces=2)
-    ingest_files_stream(it, arrivals, wh, checkpoint, clock)
-    stage_by_time(it.files.where(F.col("landed_at") > mid), "landed_at", arrivals, pieces=2)
-    ingest_files_stream(it, arrivals, wh, checkpoint, clock)
-    log = wh.read("pipeline_run_log")
-    ids = it.files.select("file_id", source_uri().alias("source"))
-    return (log.join(per_file(ids, it), "source")
-            .select("pipeline", "file_id", "status", "row_count"))
+    ingest_files_stream(it, arrivals, store, checkpoint, clock)
+    stage_by_time(it.files.where(F.col("landed_at") > mid), "landed_at", arrivals, pieces=1)
+    ingest_files_stream(it, arrivals, store, checkpoint, clock)
+    return store.run_log().select("pipeline", "file_id", "status", "row_count")
 
 
 def ingest_from_events(spark: SparkSession, root: str) -> DataFrame:
@@ -893,8 +954,7 @@ def ingest_from_events(spark: SparkSession, root: str) -> DataFrame:
                    F.min(F.struct("landed_at", "file_id")).alias("early"))
               .select(F.coalesce(F.col("late.file_id"), F.col("early.file_id")).alias("file_id"))
               .distinct())
-    status = R.run_status(it)
-    return (status.join(per_file(picked, it), "file_id", "left_semi")
+    return (load_files(_store(spark), it, it.files.join(picked, "file_id", "left_semi"), default_clock(it))
             .select("pipeline", "file_id", "status", "row_count", "error_count"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vellum.functions.text import RAW_ROW_CAP, clean_cell
 from vellum.operators.headers import with_header_keys
 from vellum.operators.routing import routed, source_uri
-from vellum.session import broadcast_limit
+from vellum.session import broadcast_limit, write_once
 from vellum.sources.intake import Intake
 
 FILE_COLUMNS = ["file_id", "bucket", "object_name", "landed_at", "header", "read_error"]
@@ -58,6 +58,13 @@ def memo(intake: Intake, key: tuple, build):
     return cache[key]
 
 
+def store_memo(intake: Intake, name: str) -> None:
+    """Store the frames of this name that were built so far; plans on top of them get shorter."""
+    cache = intake.__dict__.setdefault("_frames", {})
+    for key in [k for k in cache if k[0] == name]:
+        cache[key] = write_once(cache[key], name.replace("_", "-"))
+
+
 def base_layout(intake: Intake, pipeline: str, decision: str = "accept",
                 extra: dict[str, Column] | None = None) -> DataFrame:
     """Routed files of one loader with lineage, readability, header keys and

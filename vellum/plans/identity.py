@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from vellum.functions.text import strip_ws
 from vellum.operators.merge import merge_with_rules
+from vellum.operators.sequence import ordinal_within
 from vellum.plans.common import timestamp_lit
+from vellum.session import write_once
 
 
 def first_per_file(identities: DataFrame) -> DataFrame:
@@ -45,9 +47,13 @@ def upsert_identity(target: DataFrame, source: DataFrame, clock: datetime | Colu
     now = clock if isinstance(clock, Column) else timestamp_lit(clock)
     src = source.select("learner_id", "email_canonical", "full_name_raw",
                         now.alias("created_at"), now.alias("updated_at"), "source_file")
-    tgt = target.select("learner_id", "email_canonical", "full_name_raw", "created_at",
-                        "updated_at", "source_file")
-    return merge_with_rules(tgt, src, ["learner_id"],
+    return merge_identities(target, src)
+
+
+def merge_identities(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Merge ``source``, a row per learner with both timestamps, by the rules of :func:`upsert_identity`."""
+    columns = ["learner_id", "email_canonical", "full_name_raw", "created_at", "updated_at", "source_file"]
+    return merge_with_rules(target.select(*columns), source.select(*columns), ["learner_id"],
                             {"email_canonical": "keep", "full_name_raw": "overwrite",
                              "created_at": "keep", "updated_at": "overwrite",
                              "source_file": "overwrite"})
@@ -83,3 +89,36 @@ def resolve_learner(rows: DataFrame, identities: DataFrame) -> DataFrame:
             .withColumn("matched_by", F.when(F.col("_lid_e").isNotNull(), F.lit("email"))
                         .when(F.col("_lid_n").isNotNull(), F.lit("name")))
             .drop("_key", "_nkey", "_lid_e", "_lid_n"))
+
+
+def identity_versions(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of every learner: the row of ``base``, then one version for each file that names the learner.
+
+    ``changes`` has one row per file and learner with ``file_id``, ``landed_at`` and
+    ``updated_at``.  Files count in the order in which they landed (ties: by id).  Adds
+    ``version`` from 1, ``valid_from``, ``valid_to`` with ``next_file_id``, the file that
+    ended it, and ``name_changed``.  The neighbours of a version are found by its number,
+    so a learner whom very many files name needs no task of its own.
+    """
+    first = base.withColumns({"file_id": F.lit(None).cast("long"), "landed_at": F.lit(None).cast("timestamp")})
+    columns = ["learner_id", "email_canonical", "full_name_raw", "source_file", "created_at", "updated_at", "file_id", "landed_at"]
+    every = first.select(*columns).unionByName(changes.withColumn("created_at", F.lit(None).cast("timestamp")).select(*columns))
+    numbered = write_once(ordinal_within(every.withColumn("at", F.struct("landed_at", "file_id")), "at", ["learner_id"]).drop("at")
+                          .withColumn("version", F.col("ordinal") + 1).drop("ordinal"), "versions")
+    name = F.coalesce("full_name_raw", F.lit(""))
+    earlier = numbered.select("learner_id", (F.col("version") + 1).alias("version"), name.alias("earlier_name"))
+    later = numbered.select("learner_id", (F.col("version") - 1).alias("version"), F.col("landed_at").alias("valid_to"), F.col("file_id").alias("next_file_id"))
+    # The e-mail and the first insert stay as the first version has them.
+    origin = numbered.where("version = 1").select("learner_id", F.col("email_canonical").alias("email"), F.coalesce("created_at", "updated_at").alias("created"))
+    return (numbered.join(earlier, ["learner_id", "version"], "left").join(later, ["learner_id", "version"], "left").join(origin, "learner_id")
+            .select("learner_id", "version", "file_id", F.col("email").alias("email_canonical"), "full_name_raw", F.col("created").alias("created_at"), "updated_at",
+                    "source_file", F.col("landed_at").alias("valid_from"), "valid_to", "next_file_id",
+                    (F.col("earlier_name").isNotNull() & (name != F.col("earlier_name"))).alias("name_changed")))
+
+
+def identities_as_of(versions: DataFrame, landed_at: datetime, file_id: int) -> DataFrame:
+    """The whole identity map as it was after the file that landed then."""
+    batch = F.struct(timestamp_lit(landed_at).alias("t"), F.lit(file_id).cast("long").alias("f"))
+    begun = F.col("valid_from").isNull() | (F.struct(F.col("valid_from").alias("t"), F.col("file_id").alias("f")) <= batch)
+    ended = F.col("valid_to").isNotNull() & (F.struct(F.col("valid_to").alias("t"), F.col("next_file_id").alias("f")) <= batch)
+    return versions.where(begun & ~ended).select("learner_id", "email_canonical", "full_name_raw", "created_at", "updated_at", "source_file")

@@ -210,9 +210,9 @@ def scores_parsed(intake: Intake, layout: DataFrame | None = None) -> DataFrame:
         parse_number(cell("ka_pos")).alias("ka_score"),
         parse_number(cell("minutes_pos")).alias("learning_minutes"),
     )
-    fingerprint = F.concat_ws("|", "ident_full", "cohort_full", "field_full",
-                              python_float_text("quiz_score"), python_float_text("ka_score"),
-                              python_float_text("learning_minutes"))
+    # One lambda for all numbers: written out for each of them, the generated code gets too long to compile.
+    numbers = F.transform(F.array("quiz_score", "ka_score", "learning_minutes"), python_float_text)
+    fingerprint = F.concat_ws("|", "ident_full", "cohort_full", "field_full", numbers)
     return r.withColumn("row_hash", F.when(F.col("ident_full").isNotNull(), F.sha2(fingerprint, 256)))
 
 

@@ -8,6 +8,7 @@ and unreadable files still get their run row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,6 @@ from vellum.sources.intake import Intake
 LAYOUT_COLUMNS = ["pipeline", "file_id", "bucket", "object_name", "landed_at", "source_file",
                   "readable", "read_error", "passed", "gate_reason", "decision"]
 EMPTY_OBJECT_ERROR = "empty object: no header row"
-QUARANTINE_PIPELINES = ["registrations", "scores", "feedback"]
 
 
 def routed_files(intake: Intake) -> DataFrame:
@@ -94,11 +94,8 @@ def run_status(intake: Intake, clock: datetime | None = None,
 
 
 def quarantine_files(intake: Intake) -> DataFrame:
-    """One parse_error reject per unreadable routed object of the registration,
-    score and feedback loaders."""
-    files = routed_files(intake).where((F.col("decision") == "accept")
-                                       & F.col("pipeline").isin(QUARANTINE_PIPELINES)
-                                       & ~F.col("readable"))
+    """One parse_error reject per loader and unreadable object that it accepts."""
+    files = routed_files(intake).where((F.col("decision") == "accept") & ~F.col("readable"))
     err = F.coalesce(F.col("read_error"), F.lit(EMPTY_OBJECT_ERROR))
     return files.select(
         "pipeline", "file_id", "source_file",
@@ -131,15 +128,18 @@ def reject_breakdown(intake: Intake, clock: datetime | None = None) -> DataFrame
             .agg(F.count(F.lit(1)).cast("long").alias("n")))
 
 
-def run_log_rows(status: DataFrame, clock: datetime) -> DataFrame:
-    """Audit rows for a run: run id from the object name and the run clock."""
+def run_log_rows(status: DataFrame, clock: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """Audit rows for a run: run id from the object name and the run clock.
+
+    ``keep`` lists further columns of ``status`` to carry along.
+    """
     stamp = clock.strftime("%Y%m%d%H%M%S")
     run_id = (F.when(F.col("pipeline") == "registrations",
                      F.concat(F.col("object_name"), F.lit("_" + stamp)))
               .otherwise(F.concat(F.col("bucket"), F.lit("/"), F.col("object_name"), F.lit("_" + stamp))))
     ts = timestamp_lit(clock.replace(microsecond=0))
     return status.select(run_id.alias("run_id"), F.col("source_file").alias("source"), "pipeline",
-                         "status", "row_count", "error_count", "message", ts.alias("timestamp"))
+                         "status", "row_count", "error_count", "message", ts.alias("timestamp"), *keep)
 
 
 def write_run_log(intake: Intake, clock: datetime | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ The intake is stored as Parquet tables under one root folder:
 * ``identity_map``   – the current identity map (``secure_id_map``)
 * ``learner_summary`` – the current learner dimension (``dim_learner``)
 * ``institution_ids`` – the current school dimension (``dim_institution``)
+* ``raw_objects``    – further stored objects with their bytes
 
 Schemas are given explicitly, so opening a table needs no footer scan.
 Timestamps are stored without a zone and are UTC; they are read as
@@ -73,6 +74,13 @@ INSTITUTION_IDS = T.StructType([
     T.StructField("institution_id", T.LongType()),
     T.StructField("institution_name", T.StringType()),
 ])
+RAW_OBJECTS = T.StructType([
+    T.StructField("object_id", T.LongType()),
+    T.StructField("bucket", T.StringType()),
+    T.StructField("object_name", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
 
 TABLE_SCHEMAS = {
     "landed_files": LANDED_FILES,
@@ -82,6 +90,7 @@ TABLE_SCHEMAS = {
     "identity_map": IDENTITY_MAP,
     "learner_summary": LEARNER_SUMMARY,
     "institution_ids": INSTITUTION_IDS,
+    "raw_objects": RAW_OBJECTS,
 }
 
 
@@ -106,6 +115,13 @@ class Intake:
         self.spark = spark
         self.root = root
 
+    def with_tables(self, **tables: DataFrame) -> Intake:
+        """The same intake with some tables given, for example a part of the listing."""
+        other = Intake(self.spark, self.root)
+        known = {name: own for name, own in self.__dict__.items() if isinstance(own, DataFrame)}
+        other.__dict__.update(known | tables)
+        return other
+
     @cached_property
     def files(self) -> DataFrame:
         return read_table(self.spark, self.root, "landed_files")
@@ -133,3 +149,7 @@ class Intake:
     @cached_property
     def institutions(self) -> DataFrame:
         return read_table(self.spark, self.root, "institution_ids")
+
+    @cached_property
+    def objects(self) -> DataFrame:
+        return read_table(self.spark, self.root, "raw_objects")
