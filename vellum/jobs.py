@@ -38,6 +38,7 @@ from vellum.plans import marts as MT
 from vellum.plans import monitor as M
 from vellum.plans import runs as R
 from vellum.plans.common import default_clock, files_are_small, per_file, timestamp_lit, ungated
+from vellum.plans.incremental import GoldState, default_cutoff, initial_state, update
 from vellum.plans.load import judge, load_files, pending_files, write_rejects
 from vellum.session import scratch_path, write_once
 from vellum.sinks import Warehouse, batch_id_of, check_required
@@ -668,14 +669,15 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Update the learner dimension with registrations landed after a cut-off.
+    """Update Gold with the registrations that landed after a cut-off, and give the learner dimension.
 
-    The cut-off defaults to the median landing time of registration files.
-    Only learners touched by new registrations are recomputed.
+    The state at the cut-off, the median landing time of registration files, is built and
+    stored first; the update reads it back, as a scheduled run would.
     """
-    from vellum.plans.incremental import incremental_update
     it = _intake(spark, root)
-    return incremental_update(it).dim_learner
+    base = scratch_path(spark, "gold-state")
+    initial_state(it, default_cutoff(it)).write(f"{base}/before")
+    return update(GoldState.read(spark, f"{base}/before"), it).write(f"{base}/after").gold.dim_learner
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -956,9 +958,3 @@ def ingest_from_events(spark: SparkSession, root: str) -> DataFrame:
               .distinct())
     return (load_files(_store(spark), it, it.files.join(picked, "file_id", "left_semi"), default_clock(it))
             .select("pipeline", "file_id", "status", "row_count", "error_count"))
-
-
-def incremental_gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All seven Gold tables after the incremental update."""
-    from vellum.plans.incremental import incremental_update
-    return incremental_update(_intake(spark, root)).tables()
