@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Characters treated as white space when stripping: ASCII white space, the
 # information separators U+001C–U+001F, NEL, NBSP and the Unicode space
 # separators, line and paragraph separators.
-_WS = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_OUTER_WS = rf"^[{_WS}]+|[{_WS}]+$"
+WHITE_SPACE = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_OUTER_WS = rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 
 # Cell texts that spreadsheet exports use for "no value".
 NULL_TOKENS = ["N/A", "NA", "n/a", "NULL", "null", "None", "nan", "NaN", "#N/A", "<NA>"]

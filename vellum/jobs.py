@@ -36,6 +36,7 @@ from vellum.plans import identity as ID
 from vellum.plans import loaders as L
 from vellum.plans import marts as MT
 from vellum.plans import monitor as M
+from vellum.plans import reports
 from vellum.plans import runs as R
 from vellum.plans.common import default_clock, files_are_small, per_file, timestamp_lit, ungated
 from vellum.plans.incremental import GoldState, default_cutoff, initial_state, update
@@ -261,10 +262,8 @@ def row_ordinals(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def dedupe_identity_first(spark: SparkSession, root: str) -> DataFrame:
-    j = L.registration_judged(_intake(spark, root))
-    ids = L.identity_rows(j).join(j.select("file_id", "row_idx", "landed_at"), ["file_id", "row_idx"])
-    return ID.first_per_file(ids).select("file_id", "learner_id", "row_idx", "email_canonical",
-                                         "full_name_raw")
+    firsts = _identity_firsts(L.registration_judged(_intake(spark, root)))
+    return firsts.select("file_id", "learner_id", "row_idx", "email_canonical", "full_name_raw")
 
 
 def _identity_firsts(j: DataFrame) -> DataFrame:
@@ -528,7 +527,7 @@ def skip_processed(spark: SparkSession, root: str) -> DataFrame:
     done = (it.runs.where(F.col("status") == "SUCCESS").select(F.col("source").alias("_src")).distinct())
     f = it.files.select("file_id", source_uri().alias("_src"), "object_name")
     r = route(f, keep=["_src"]).where(F.col("decision") == "accept")
-    return r.join(per_file(done, it), "_src", "left_anti").select("pipeline", "file_id")
+    return r.join(done, "_src", "left_anti").select("pipeline", "file_id")
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -690,28 +689,16 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the 17 tables after a full load and backfill."""
     it = _intake(spark, root)
     clock = default_clock(it)
-    reg_j = L.registration_judged(it, clock=clock)
-    sc_j = L.scores_judged(it, clock=clock)
-    act_j = L.activity_judged(it, clock=clock)
-    fb_j = L.feedback_judged(it, clock=clock)
-    regs = L.silver_registrations(reg_j)
+    judged = judge(it, clock)
+    regs = judged["registrations"].where("accepted")
     gold = G.backfill(regs, _current_gold(it), G.run_date_of(it.files))
-    qf = R.quarantine_files(it)
-    tables = {
-        "secure_id_map": ID.upsert_identity(it.identities, ID.latest_per_learner(_identity_firsts(reg_j)), clock),
-        "registrations": regs,
-        "scores_raw": L.silver_scores(sc_j),
-        "ka_activity": L.silver_activity(act_j),
-        "feedback": L.silver_feedback(fb_j),
-        "registrations_rejects": reg_j.where(~F.col("accepted")).select("file_id").unionByName(
-            qf.where(F.col("pipeline") == "registrations").select("file_id")),
-        "scores_rejects": sc_j.where(~F.col("accepted")).select("file_id").unionByName(
-            qf.where(F.col("pipeline") == "scores").select("file_id")),
-        "ka_activity_rejects": act_j.where(~F.col("accepted")).select("file_id"),
-        "feedback_rejects": fb_j.where(~F.col("accepted")).select("file_id").unionByName(
-            qf.where(F.col("pipeline") == "feedback").select("file_id")),
-        "pipeline_run_log": R.write_run_log(it, clock),
-    }
+    unreadable = write_once(R.quarantine_files(it).select("pipeline"), "unreadable")
+    outcomes = reduce(DataFrame.unionByName, [rows.select("pipeline", "file_id", "row_idx", "accepted") for rows in judged.values()])
+    tables = {"secure_id_map": ID.upsert_identity(it.identities, ID.latest_per_learner(_identity_firsts(regs)), clock),
+              "pipeline_run_log": it.runs.select("source").unionByName(R.run_status(it, outcomes=outcomes).select(F.col("source_file").alias("source")))}
+    for pipeline, rows in judged.items():
+        tables[SILVER[pipeline]] = rows.where("accepted")
+        tables[REJECTS[pipeline]] = rows.where("rejected").select("pipeline").unionByName(unreadable.where(F.col("pipeline") == pipeline))
     tables.update({k: v for k, v in gold.tables().items()})
     return M.table_counts({t: tables[t] for t in schemas.TABLE_COLUMNS})
 
@@ -745,10 +732,10 @@ def expand_multi_field(spark: SparkSession, root: str) -> DataFrame:
     return MT.expand_multi_field(L.silver_scores(L.scores_judged(_intake(spark, root))))
 
 
-def _fact_scores(it: Intake) -> DataFrame:
+def _fact_scores(it: Intake, cohorts: DataFrame | None = None) -> DataFrame:
     resolved = _stored(it.spark, _resolved(it, "scores").select("file_id", "row_idx", "learner_id"),
                        "resolved-scores")
-    return MT.fact_scores(_scores_with_landing(it), resolved, G.build_dim_field(it.spark))
+    return MT.fact_scores(_scores_with_landing(it), resolved, G.build_dim_field(it.spark), cohorts)
 
 
 def fact_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -766,6 +753,37 @@ def scores_v1(spark: SparkSession, root: str) -> DataFrame:
     return MT.scores_v1(_fact_scores(_intake(spark, root)))
 
 
+def score_sheet_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort month of each score sheet, from its name or its landing time."""
+    return reports.score_sheet_cohorts(_intake(spark, root).files)
+
+
+def engagement_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes and mastered skills that learners gained between activity exports."""
+    it = _intake(spark, root)
+    activity = L.activity_judged(it).where("accepted").select(*L.ACTIVITY_COLUMNS, "landed_at")
+    return reports.engagement_progress(activity, _resolved(it, "activity"), it.files)
+
+
+def board_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations, returning learners and scores per cohort, and their trend."""
+    it = _intake(spark, root)
+    registrations = write_once(_registrations(it).select("learner_id", "cohort_name"), "board-registrations")
+    cohorts = write_once(reports.score_sheet_cohorts(it.files).select("file_id", "cohort_id"), "sheet-cohorts")
+    scores = write_once(MT.scores_v1(_fact_scores(it, cohorts)), "board-scores")
+    return reports.board_kpis(registrations, scores)
+
+
+def pii_leak_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Silver cells that hold a learner's e-mail address."""
+    it = _intake(spark, root)
+    clock = default_clock(it)
+    silver = judge(it, clock)
+    identities = write_once(ID.upsert_identity(it.identities, ID.latest_per_learner(_identity_firsts(silver["registrations"])), clock), "restricted-identities")
+    columns = {"registrations": L.REGISTRATION_COLUMNS, "scores": L.SCORES_COLUMNS, "activity": L.ACTIVITY_COLUMNS, "feedback": L.FEEDBACK_COLUMNS}
+    return reduce(DataFrame.unionByName, [reports.address_leaks(rows.where("accepted").select("pipeline", *columns[p]), identities) for p, rows in silver.items()])
+
+
 def fact_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Latest activity snapshot per learner with a weighted composite."""
     it = _intake(spark, root)

@@ -9,7 +9,7 @@ A loader works on two frames:
   row with ``accepted``/``reason`` and the loader's output columns.
 
 The layout side is small (one row per object), so it is broadcast when the
-file listing's row count is under the bound; otherwise the join shuffles and
+file listing's size is under the bound; otherwise the join shuffles and
 adaptive execution splits the partition of a file holding many rows.
 """
 
@@ -31,11 +31,13 @@ FILE_COLUMNS = ["file_id", "bucket", "object_name", "landed_at", "header", "read
 
 def files_are_small(intake: Intake) -> bool:
     """Whether the file listing (and every per-file frame derived from it) is
-    small enough to broadcast.  Counted once per intake."""
+    small enough to broadcast: its texts are added up once per intake."""
     cached = getattr(intake, "_files_small", None)
     if cached is None:
-        n = intake.files.count()
-        cached = n <= broadcast_limit(intake.spark)
+        # A layout holds the header in several spellings, and some 200 bytes of numbers.
+        texts = F.length("object_name") + F.coalesce(F.length(F.array_join("header", ",")), F.lit(0)) + F.coalesce(F.length("read_error"), F.lit(0))
+        size = intake.files.agg(F.coalesce(F.sum(6 * texts + 200), F.lit(0))).first()[0]
+        cached = size <= broadcast_limit(intake.spark)
         intake._files_small = cached
     return cached
 

@@ -78,7 +78,7 @@ def _registration_layout(intake: Intake, skip_loaded: bool) -> DataFrame:
     if skip_loaded:
         done = (intake.runs.where(F.col("status") == "SUCCESS")
                 .select(F.col("source").alias("source_file")).distinct())
-        lay = lay.join(per_file(done, intake), "source_file", "left_anti")
+        lay = lay.join(done, "source_file", "left_anti")
     return _gated(lay)
 
 

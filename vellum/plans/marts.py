@@ -28,13 +28,17 @@ ENGAGEMENT_WEIGHTS = (1.0, 5.0, 10.0)
 OTHER_FIELD_ID = 99
 
 
+def programme_fields() -> Column:
+    """The programme fields of a score row: 'Both' names two, a blank field none."""
+    f = F.col("field")
+    return (F.when(f == "Both", F.array(*[F.lit(x) for x in BOTH_FIELDS]))
+            .when(f.isNull() | (f == ""), F.array().cast("array<string>"))
+            .otherwise(F.array(f)))
+
+
 def expand_multi_field(scores: DataFrame) -> DataFrame:
     """A score row of field 'Both' becomes one row per programme field."""
-    f = F.col("field")
-    fields = (F.when(f == "Both", F.array(*[F.lit(x) for x in BOTH_FIELDS]))
-              .when(f.isNull() | (f == ""), F.array().cast("array<string>"))
-              .otherwise(F.array(f)))
-    return scores.select("file_id", "row_idx", F.explode(fields).alias("field"))
+    return scores.select("file_id", "row_idx", F.explode(programme_fields()).alias("field"))
 
 
 def field_ids(expanded: DataFrame, dim_field: DataFrame) -> DataFrame:
@@ -58,12 +62,9 @@ def fact_scores(scores: DataFrame, resolved: DataFrame, dim_field: DataFrame,
             .where(F.col("learner_id").isNotNull()))
     month = F.date_format("landed_at", "yyyy-MM")
     if cohort_override is not None:
-        rows = rows.join(F.broadcast(cohort_override), "file_id", "left")
-        month = F.coalesce(F.col("cohort_id"), month)
-        rows = rows.drop("cohort_id")
-    rows = rows.withColumn("cohort_id", month).drop("field")
-    expanded = field_ids(expand_multi_field(scores), dim_field)
-    rows = rows.join(expanded, ["file_id", "row_idx"])
+        rows = rows.join(cohort_override.select("file_id", F.col("cohort_id").alias("given")), "file_id", "left")
+        month = F.coalesce("given", month)
+    rows = field_ids(rows.withColumn("cohort_id", month).withColumn("field", F.explode(programme_fields())), dim_field)
     latest = F.max(F.struct("landed_at", "file_id", "row_idx", "quiz_score", "quiz_pct", "ka_score",
                             "learning_minutes"))
     keys = ["learner_id", "cohort_id", "field_id"]
@@ -310,51 +311,55 @@ def ingest_video_metrics(intake: Intake) -> DataFrame:
                        F.when(upper != "", upper.try_cast("double")).alias("upper_bound"))
 
 
+def latest_exports(files: DataFrame) -> DataFrame:
+    """Of the exports of one kind and date, as their names tell, the latest landed one; files without a date stay."""
+    name = "^(.*?)_?([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    keyed = files.select("file_id", "landed_at", F.regexp_extract("object_name", name, 1).alias("kind"), F.regexp_extract("object_name", name, 2).alias("date"))
+    latest = (keyed.where("date <> ''").groupBy("kind", "date").agg(F.max(F.struct("landed_at", "file_id")).alias("latest")).select("latest.file_id")
+              .unionByName(keyed.where("date = ''").select("file_id")))
+    return files.join(latest, "file_id", "left_semi")
+
+
 def marketing_reach(intake: Intake, grain: str = "day") -> DataFrame:
-    """Reach per period and channel across social, video and web exports.
+    """Reach per period, channel, content and campaign; ``grain`` is 'day' or 'week' (from Monday).
 
-    Channels: LinkedIn followers (daily total followers), YouTube (views from
-    top content and device rows, dated by the export's file date) and web
-    (requests per report date).  ``grain`` is 'day' or 'week' (weeks start
-    on Monday).
+    Every figure counts once, though exports overlap and are stored again: a day's followers
+    come from the latest export that holds the day, video views from the device shares, in
+    which each view stands once, and web requests from the latest export of each date.
+    Followers are a ``stock``: a period has its last day's number.  Views and requests are a
+    ``flow`` and are added up.
     """
-    social = (ingest_social_metrics(intake)
-              .select(F.col("metric_date").alias("date"), F.lit("linkedin").alias("channel"),
-                      F.lit("followers").alias("content"), F.lit(None).cast("string").alias("campaign"),
-                      F.col("total_followers").cast("double").alias("reach")))
-    files = intake.files.select("file_id", F.try_to_date(
-        F.regexp_extract("object_name", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias("date"))
-    video = (ingest_video_metrics(intake).where(F.col("kind") != "summary")
-             .join(per_file(files, intake), "file_id")
-             .select("date", F.lit("youtube").alias("channel"), F.col("kind").alias("content"),
-                     F.col("label").alias("campaign"), F.col("value").alias("reach")))
-    web = (fact_web_traffic(intake)
-           .select(F.col("report_date").alias("date"), F.lit("web").alias("channel"),
-                   F.lit("requests").alias("content"), F.col("country").alias("campaign"),
-                   F.col("requests").cast("double").alias("reach")))
-    allr = social.unionByName(video).unionByName(web).where(F.col("date").isNotNull())
+    landed = intake.files.select("file_id", "landed_at")
+    latest = F.max(F.struct("landed_at", "file_id", "row_idx", "total_followers"))
+    social = (ingest_social_metrics(intake).where("metric_date IS NOT NULL AND total_followers IS NOT NULL").join(landed, "file_id")
+              .groupBy(F.col("metric_date").alias("date")).agg(latest.alias("latest"))
+              .select("date", F.lit("linkedin").alias("channel"), F.lit("followers").alias("content"), F.lit(None).cast("string").alias("campaign"),
+                      F.lit("stock").alias("measure"), F.col("latest.total_followers").cast("double").alias("reach")))
+    current = intake.with_tables(files=latest_exports(intake.files))
+    dates = current.files.select("file_id", F.try_to_date(F.regexp_extract("object_name", "([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd").alias("date"))
+    video = (ingest_video_metrics(current).where("kind = 'devices'").join(dates, "file_id")
+             .select("date", F.lit("youtube").alias("channel"), F.lit("views").alias("content"), F.col("label").alias("campaign"), F.lit("flow").alias("measure"), F.col("value").alias("reach")))
+    web = fact_web_traffic(current).select(F.col("report_date").alias("date"), F.lit("web").alias("channel"), F.lit("requests").alias("content"), F.col("country").alias("campaign"),
+                                           F.lit("flow").alias("measure"), F.col("requests").cast("double").alias("reach"))
     period = F.col("date") if grain == "day" else F.date_trunc("week", "date").cast("date")
-    return (allr.withColumn("period_start", period)
-            .groupBy("period_start", "channel", "content", "campaign")
-            .agg(F.sum("reach").alias("reach"), F.count(F.lit(1)).cast("long").alias("n_rows")))
+    return (social.unionByName(video).unionByName(web).where("date IS NOT NULL").withColumn("period_start", period)
+            .groupBy("period_start", "channel", "content", "campaign", "measure")
+            .agg(F.when(F.col("measure") == "stock", F.max_by("reach", "date")).otherwise(F.sum("reach")).alias("reach")))
 
 
 def reach_to_registrations(reach: DataFrame, registrations: DataFrame, dim_cohort: DataFrame) -> DataFrame:
-    """Monthly reach next to registrations of the cohort whose window holds it.
+    """Each channel's reach in the months of a cohort's window, next to the cohort's registrations.
 
-    Each reach day is matched to the cohort whose [start_date, end_date)
-    window contains it (a broadcast range join: one row per cohort month).
+    Flows are summed over a month.  Of a stock, the latest number up to the month's end
+    counts, be it from an earlier month.
     """
-    monthly = (reach.groupBy(F.date_trunc("month", "period_start").cast("date").alias("month"), "channel")
-               .agg(F.sum("reach").alias("reach")))
-    regs = (registrations.where(F.col("cohort_name") != "Unknown")
-            .groupBy(F.col("cohort_name").alias("cohort_id"))
-            .agg(F.count(F.lit(1)).cast("long").alias("registrations"),
-                 F.count_distinct("learner_id").cast("long").alias("learners")))
-    cohorts = F.broadcast(dim_cohort.where(F.col("start_date").isNotNull())
-                          .select("cohort_id", "start_date", "end_date"))
-    matched = monthly.join(cohorts, (F.col("month") >= F.col("start_date")) & (F.col("month") < F.col("end_date")))
-    return (matched.join(regs, "cohort_id", "left")
-            .select("cohort_id", "start_date", "month", "channel", "reach",
-                    F.coalesce("registrations", F.lit(0).cast("long")).alias("registrations"),
-                    F.coalesce("learners", F.lit(0).cast("long")).alias("learners")))
+    months = (dim_cohort.where("start_date IS NOT NULL")
+              .select("cohort_id", "start_date", F.explode(F.sequence("start_date", F.add_months("end_date", -1), F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    flows = (reach.where("measure = 'flow'").groupBy(F.date_trunc("month", "period_start").cast("date").alias("month"), "channel").agg(F.sum("reach").alias("reach"))
+             .join(months, "month").select("cohort_id", "start_date", "month", "channel", "reach"))
+    # Both sides have at most one row per calendar day or month and channel.
+    stocks = (reach.where("measure = 'stock'").join(months, F.col("period_start") < F.add_months("month", 1))
+              .groupBy("cohort_id", "start_date", "month", "channel").agg(F.max_by("reach", "period_start").alias("reach")))
+    regs = (registrations.groupBy(F.col("cohort_name").alias("cohort_id"))
+            .agg(F.count(F.lit(1)).alias("registrations"), F.count_distinct("learner_id").alias("learners")))
+    return flows.unionByName(stocks).join(regs, "cohort_id")

@@ -7,13 +7,12 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Row bound below which a file-level frame (one row per landed object) is
-# broadcast to the row-level side.  Above it the join falls back to a shuffle
-# join, where adaptive execution splits the hot file's partition.
-DEFAULT_BROADCAST_ROWS = 200_000
-BROADCAST_ROWS_CONF = "vellum.broadcast.maxRows"
+# Size up to which a file-level frame (one row per landed object) is broadcast to
+# the row-level side.  Above it the join falls back to a shuffle join, where
+# adaptive execution splits the hot file's partition.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES_CONF = "vellum.broadcast.maxBytes"
 
 
 def build_session(app: str = "vellum", master: str | None = None,
@@ -87,24 +86,4 @@ def read_if_written(spark: SparkSession, path: str, base_path: str | None = None
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def bounded_broadcast(df: DataFrame, limit: int | None = None) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only when a count proves it small.
-
-    ``df`` must be cheap to count (a projection of a metadata table such as
-    the landed-file listing).  Returns the frame, hinted or not, and whether
-    the hint was applied so that callers can reuse the proof for frames that
-    are bounded by it (for example an aggregate with one row per file).
-    """
-    spark = df.sparkSession
-    limit = broadcast_limit(spark) if limit is None else limit
-    n = df.count()
-    if n <= limit:
-        return F.broadcast(df), True
-    return df, False
-
-
-def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
