@@ -196,6 +196,31 @@ def test_segmentations_equal_all_paths(spark, tokenizers):
     assert all(r["text"] == ([*own, "", ""][r["doc_id"]]) for r in back) and len({r["doc_id"] for r in back}) == 7
 
 
+def test_a_long_repetition_has_its_best_segmentations_soon(tokenizers):
+    import time
+
+    from vellum.llm.piece_lattice import PieceLattice
+    model, begin = PieceLattice(f"{tokenizers}/piece_bpe_32k.model"), time.process_time()
+    found = model.encode("a" * 20_000)
+    assert len(found) == 3 and all(model.decode(own.ids) == "a" * 20_000 for own in found) and found[0].score >= found[1].score >= found[2].score
+    assert time.process_time() - begin < 10
+
+
+def test_prose_on_one_line_is_no_licence(spark):
+    filler = " and then we spoke about many other things in the garden for hours " * 3
+    prose = filler.join("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license".split())
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."
+    wrapped = notice.replace("redistribute ", "redistribute\n * ")
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(frame(spark, [prose, filler + notice + filler, f"a\n{wrapped}\nb", ""])).collect()}
+    assert got == {0: ("", 0.0), 1: ("gpl", 1.0), 2: ("gpl", 1.0), 3: ("", 0.0)}
+
+
+def test_lines_with_other_line_ends_are_the_same_and_blank_ones_stay(spark):
+    own = ["one line of the text\r\n\r\n\t\r\nthe end", "one line of the text\n\r\n\t\nanother end of it"]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(frame(spark, own)).collect()}
+    assert got == {0: own[0], 1: "\r\n\t\nanother end of it"}
+
+
 def test_toxicity_on_unseen_texts(spark):
     from vellum.llm.toxicity import score_texts, train_network
     dice = random.Random(1)

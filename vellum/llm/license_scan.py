@@ -33,6 +33,8 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
 }
 CONTAINMENT = 0.8
+#: A notice stands in a span of so many times its template's words.
+SPAN = 1.5
 #: Everything in ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: The one character whose lower case would turn into an ASCII letter of its own.
@@ -48,6 +50,13 @@ def _stands(phrase: Sequence[str]) -> Callable[[F.Column], F.Column]:
     return lambda at: reduce(and_, (F.get("words", at + k) == word for k, word in enumerate(phrase)))
 
 
+def _closest(template: Sequence[str]) -> F.Column:
+    """The largest share of the template's different words that stands in one span of ``words``."""
+    own, span = _literal(sorted(set(template))), int(SPAN * len(template))
+    starts = F.filter(F.sequence(F.lit(1), F.size("words")), lambda at: F.array_contains(own, F.get("words", at - 1)))
+    return F.array_max(F.transform(starts, lambda at: F.size(F.array_intersect(F.slice("words", at, span), own)))) / F.size(own)
+
+
 def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score`` for every row of ``documents(doc_id, text)``.
@@ -104,7 +113,10 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES, te
         found = F.when(F.arrays_overlap("words", _literal(prefix)), F.flatten(F.transform(blocks, in_block))).otherwise(none)
     else:
         found = none
-    rows = rows.withColumn("found", found)
+    # A line may be a whole text.  So the words must stand close together, which few texts need to be asked.
+    near = [F.when(F.array_contains("blocks.label", label), F.struct(F.lit(label).alias("label"), _closest(source.split()).alias("score"))) for source, label in templates.items()]
+    rows = rows.withColumn("blocks", found)
+    rows = rows.withColumn("found", F.when(F.size("blocks") > 0, F.filter(F.array_compact(F.array(*near)), lambda own: own["score"] >= containment - 1e-9)).otherwise(none) if near else none)
     every = F.array_sort(F.array_distinct(F.concat("base", F.col("found.label"))))
     return rows.select(
         "doc_id", "n_words", F.size("all_places").cast("long").alias("n_base"), F.array_min("all_places").cast("long").alias("first_word"),
