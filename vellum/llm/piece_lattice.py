@@ -108,18 +108,27 @@ class PieceLattice(dict):
                 into[a + 1].append((a, self.worst, array("I", [self.bytes[x] for x in text[a].encode()]).tobytes()))
                 forward[a + 1] = max(forward[a + 1], here + self.worst)
         found: list[Path] = []
-        heap, tick = [(-forward[n], 0, n, 0.0, b"")], 0
+        # Of equal paths, the one that is nearest to the start goes first.  The ways from a place to
+        # the end come best first, so no more than `best` of them can matter.
+        heap, tick, left = [(-forward[n], n, 0, 0.0, None)], 0, [self.best] * (n + 1)
         while heap:
-            total, _, at, behind, ids = pop(heap)
+            total, at, _, behind, way = pop(heap)
             if not at:
-                found.append(Path(-total, ids))
+                ids = []
+                while way:
+                    own, way = way
+                    ids.append(own)
+                found.append(Path(-total, b"".join(ids)))
                 if len(found) == self.best:
                     break
                 continue
+            if not left[at]:
+                continue
+            left[at] -= 1
             for a, score, own in into[at]:
                 tick += 1
                 score += behind
-                push(heap, (-forward[a] - score, tick, a, score, own + ids))
+                push(heap, (-forward[a] - score, a, tick, score, (own, way)))
         return found
 
     def __missing__(self, word: str) -> list[Path]:
