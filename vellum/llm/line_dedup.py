@@ -4,7 +4,8 @@ Lines are compared by their sets of character 4-grams, short enough for a line o
 characters to stay alike when one of them changes.  Signatures of minimum hashes
 put alike lines under common keys, the exact Jaccard similarity decides, and of each
 connected group of lines only the first one stays: the one in the document with the
-smallest id, and there the first.  Blank lines always stay.
+smallest id, and there the first.  Spaces, tabs and carriage returns around a line don't
+count, and blank lines always stay.
 
 A signature takes one hash of each shingle: the hash picks a slot and competes for
 its minimum.  Slots that stay empty borrow from the next one.
@@ -110,7 +111,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataF
     """
     own = F.xxhash64("doc_id", "text")
     lines = (documents.select(own.alias("own"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", F.trim("line")).withColumn("node", F.xxhash64(F.lower("line"))))
+             .withColumn("line", F.trim("line", F.lit(" \t\r"))).withColumn("node", F.xxhash64(F.lower("line"))))
     places = stored(lines.mapInArrow(_signatures, "own long, doc_id long, line_no int, node long, n int, sketch long, keys array<long>"), "lines")
     first = F.min(F.struct("doc_id", "own", "line_no")).alias("first")
     different = stored(places.groupBy("node").agg(first, F.count("*").alias("copies"), F.min("n").alias("n"), F.min("sketch").alias("sketch"), F.min("keys").alias("keys")), "different-lines")
