@@ -76,7 +76,7 @@ def frequent_shingles(sets: DataFrame, total: int, most: int = MOST_FREQUENT) ->
     well, so slices report only such shingles.  At most ``most`` can exist.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "shingles", 3 << 23):
+        for batch in slices(batches, "shingles", 1 << 22):
             own = _unpack(text_bytes(batch.column("shingles"))[0])
             own, n = np.unique(own, return_counts=True)
             keep = n >= max(2, n.sum() / most)
