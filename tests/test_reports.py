@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from vellum.plans.gold import build_dim_cohort, build_dim_field
 from vellum.plans.marts import fact_scores, marketing_reach, reach_to_registrations, scores_v1
-from vellum.plans.reports import address_leaks, board_kpis, engagement_progress, score_sheet_cohorts
+from vellum.plans.reports import address_leaks, admin_learner_view, board_kpis, channel_performance, engagement_progress, score_sheet_cohorts, with_identities
 from vellum.sources.intake import Intake
 
 LANDED = datetime(2025, 1, 20)
@@ -35,6 +35,22 @@ def test_board_figures(spark):
     assert got == [("2025-01", 3, 2, 0, 1, 75.0, None), ("2025-02", 0, 0, 0, 0, None, -1.0), ("2025-03", 2, 2, 1, 0, None, None)]
 
 
+def test_channels_and_learners(spark):
+    rows = [("a", "2025-01", "social"), ("a", "2025-01", "social"), ("a", "2025-01", "other"), ("b", "2025-01", "social"), ("b", "Unknown", None)]
+    registrations = spark.createDataFrame(rows, "learner_id string, cohort_name string, where_heard_category string")
+    engagement = spark.createDataFrame([("a", 5, 1), ("b", 0, 0)], "learner_id string, total_learning_minutes long, mastered long")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in channel_performance(registrations, engagement).collect()}
+    assert got == {("2025-01", "social"): (3, 2, 0.75, 1, 0.5), ("2025-01", "other"): (1, 1, 0.25, 1, 1.0), ("Unknown", None): (1, 1, 1.0, 0, 0.0)}
+    learners = spark.createDataFrame([("a", None, "2025-01", 3), ("c", None, None, 0)], "learner_id string, first_seen_date date, latest_cohort_id string, registration_count long")
+    enrolments = spark.createDataFrame([("a", "Law"), ("a", "Art"), ("a", "Law")], "learner_id string, field_name string")
+    scores = spark.createDataFrame([("a", 5.0), ("a", 9.0), ("a", None)], "learner_id string, total_score double")
+    view = admin_learner_view(learners, enrolments, engagement, scores, spark.createDataFrame([("a",), ("a",), (None,)], "learner_id string"))
+    assert {tuple(map(str, r)) for r in view.select("learner_id", "fields", "total_learning_minutes", "best_total_score", "feedback_count").collect()} == {
+        ("a", "['Art', 'Law']", "5", "9.0", "2"), ("c", "[]", "None", "None", "0")}
+    known = spark.createDataFrame([("a", "ann@x.org", "Ann")], "learner_id string, email_canonical string, full_name_raw string")
+    assert {r["full_name_raw"] for r in with_identities(view, known).collect()} == {"Ann", None}
+
+
 def test_addresses_are_found_in_texts_and_never_shown(spark):
     known = spark.createDataFrame([("1", "ann@x.org"), ("2", "bo@x.org")], "learner_id string, email_canonical string")
     texts = ["write to <Ann@X.org>, or 'bo@x.org'!?", "ann@x.org ann@x.org.", "cy@x.org", "mailto:bo@x.org", "xann@x.org", None]

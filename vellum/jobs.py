@@ -774,6 +774,22 @@ def board_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.board_kpis(registrations, scores)
 
 
+def channel_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Which channels bring registrations, and learners who then study."""
+    return reports.channel_performance(_registrations(_intake(spark, root)), fact_engagement(spark, root))
+
+
+def admin_learner_view(spark: SparkSession, root: str) -> DataFrame:
+    """Each learner's enrolments, activity and scores in one row without personal data."""
+    it = _intake(spark, root)
+    registrations = write_once(_registrations(it), "admin-registrations")
+    cohorts = write_once(reports.score_sheet_cohorts(it.files).select("file_id", "cohort_id"), "sheet-cohorts")
+    scores = write_once(MT.scores_v1(_fact_scores(it, cohorts)).select("learner_id", "total_score"), "admin-scores")
+    engagement = write_once(fact_engagement(spark, root), "admin-engagement")
+    feedback = write_once(_resolved(it, "feedback").select("learner_id"), "admin-feedback")
+    return reports.admin_learner_view(G.build_dim_learner(registrations, it.learners), _star(registrations, spark), engagement, scores, feedback)
+
+
 def pii_leak_scan(spark: SparkSession, root: str) -> DataFrame:
     """Silver cells that hold a learner's e-mail address."""
     it = _intake(spark, root)
