@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.functions.parse import is_decimal_text, parse_integer_commas, parse_number, parse_plain_double
+from vellum.functions.parse import is_decimal_text, parse_integer_commas, parse_plain_double
 from vellum.functions.text import is_missing, strip_ws
 from vellum.operators.headers import first_alias, position_of, with_header_keys
 from vellum.plans.common import cell, per_file

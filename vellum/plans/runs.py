@@ -142,15 +142,6 @@ def run_log_rows(status: DataFrame, clock: datetime, keep: Sequence[str] = ()) -
                          "status", "row_count", "error_count", "message", ts.alias("timestamp"), *keep)
 
 
-def write_run_log(intake: Intake, clock: datetime | None = None) -> DataFrame:
-    """Existing run history plus one audit row per (pipeline, file) of this run."""
-    clock = clock or default_clock(intake)
-    new = run_log_rows(run_status(intake, clock), clock)
-    old = intake.runs.select("run_id", "source", F.lit(None).cast("string").alias("pipeline"),
-                             "status", "row_count", "error_count", "message", "timestamp")
-    return old.unionByName(new)
-
-
 def stamp_lineage(intake: Intake, clock: datetime | None = None) -> DataFrame:
     """Lineage columns for every data row of every routed, accepted object."""
     files = routed_files(intake).where(F.col("decision") == "accept")
