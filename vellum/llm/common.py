@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vellum.session import scratch_path
 
 
+#: Folders of the tables that ``stored`` wrote.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder once and return it read back.
 
@@ -20,7 +25,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[back] = path
+    return back
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Delete tables that ``stored`` returned, once no frame still to be run reads them."""
+    for own in tables:
+        if own is not None and (folder := _folders.pop(own, None)):
+            path = own.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(own.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

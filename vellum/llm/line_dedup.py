@@ -1,8 +1,10 @@
 """Remove lines that repeat across documents, also with small changes.
 
-Lines are compared by their sets of character 4-grams, short enough for a line of 40
-characters to stay alike when one of them changes.  Signatures of minimum hashes
-put alike lines under common keys, the exact Jaccard similarity decides, and of each
+Lines are compared by their sets of character n-grams.  Short lines take 4 characters, so
+that a line of 40 stays alike when one of them changes.  Long lines take 7, as those of
+one language have many short n-grams in common anyway; with 7, a line of 128 characters
+stays alike when a word changes.  Signatures of minimum
+hashes put alike lines under common keys, the exact Jaccard similarity decides, and of each
 connected group of lines only the first one stays: the one in the document with the
 smallest id, and there the first.  Spaces, tabs and carriage returns around a line don't
 count, and blank lines always stay.
@@ -20,22 +22,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm.common import LOWER, mix, powers, slices, stored, table, text_bytes
+from vellum.llm.common import LOWER, discard, mix, powers, slices, stored, table, text_bytes
 from vellum.llm.components import linked_components
 
-WIDTH = 4
-#: Lines link from this similarity (in percent) on.  Bands find a pair at the threshold in 98 of 100 cases, one at 90 % always.
+#: Characters in a shingle of two lines; the longer ones count if both lines have at least LONG characters.
+WIDTH, LONG_WIDTH, LONG = 4, 7, 128
+#: Lines link from this similarity (in percent) on.  Bands find nine of ten pairs near the
+#: threshold with 20 to 40 characters, 97 of 100 with 40 to 80, and 99 of 100 longer ones.
 PERCENT = 80
-BANDS, BAND_SLOTS = 8, 4
-#: Of the signature's 32 slots, 5 differ on average at the threshold; more than this many do once in a thousand times.
-MOST_UNLIKE = 11
+BANDS, BAND_SLOTS = 9, 5
 SLICE = 1 << 18
 FILTER_BITS = 1 << 23
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], percent: int = PERCENT) -> Iterator[pa.RecordBatch]:
     slots = BANDS * BAND_SLOTS
-    for batch in slices(batches, "line", SLICE):
+    once = (batch.take(pa.array(np.unique(batch.column("node").to_numpy(), return_index=True)[1])) for batch in batches)
+    for batch in slices(once, "line", SLICE):
         data, offsets = text_bytes(batch.column("line"))
         up, down = powers(len(data) + 1)
         total = np.zeros(len(data) + 1, np.uint64)
@@ -43,11 +46,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
         ends = np.searchsorted(chars, offsets)
         size = np.diff(ends)
+        # A line that may meet shorter and longer ones has a signature of each kind.
+        short, long = np.flatnonzero(size * percent < 100 * (LONG + WIDTH)), np.flatnonzero(size >= LONG)
+        row, width = np.concatenate([short, long]), np.repeat([WIDTH, LONG_WIDTH], [len(short), len(long)])
         # A line shorter than a shingle is one shingle.
-        count = np.where(size, np.maximum(size - WIDTH + 1, 1), 0)
-        line = np.repeat(np.arange(len(size)), count)
-        first = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count) + ends[:-1][line]
-        a, b = chars[first], chars[np.minimum(first + WIDTH, ends[1:][line])]
+        count = np.maximum(size[row] - width + 1, 1)
+        line = np.repeat(np.arange(len(row)), count)
+        first = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count) + ends[:-1][row][line]
+        a, b = chars[first], chars[np.minimum(first + width[line], ends[1:][row][line])]
         hashes = mix((total[b] - total[a]) * down[a])
         low = np.uint64(32)
         order = (line.astype(np.uint64) << np.uint64(38)) | ((hashes >> low) * np.uint64(slots) >> low << low) | (hashes & np.uint64(0xFFFFFFFF))
@@ -55,35 +61,31 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         different = order[np.flatnonzero(np.diff(order, prepend=~order[:1]))] if len(order) else order
         slot = different >> low
         least = np.flatnonzero(np.diff(slot, prepend=~slot[:1])) if len(slot) else np.zeros(0, np.int64)
-        values = np.zeros((len(size), slots), np.uint64)
+        values = np.zeros((len(row), slots), np.uint64)
         values[(slot[least] >> np.uint64(6)).astype(np.int64), (slot[least] & np.uint64(63)).astype(np.int64)] = (different[least] & np.uint64(0xFFFFFFFF)) + np.uint64(1)
-        values = values[size > 0]
         while len(gaps := np.flatnonzero((values == 0).any(1))):
             part = values[gaps]
             following = np.roll(part, -1, axis=1)
             values[gaps] = np.where((part == 0) & (following > 0), following + np.uint64(1 << 33), part)
-        keys = np.zeros((len(values), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        keys = width[:, None].astype(np.uint64) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
+        # The slots of a band lie apart, so that a borrowed value doesn't count twice in it.
         for k in range(BAND_SLOTS):
-            keys = mix(keys * np.uint64(31) + values[:, k::BAND_SLOTS])
-        # Two bits of each slot: enough to tell most unlike lines apart before their texts are fetched.
-        sketch = np.zeros(len(values), np.uint64)
-        for k in range(slots):
-            sketch |= (mix(values[:, k]) & np.uint64(3)) << np.uint64(2 * k)
-        kept = pa.array(size > 0)
-        n = np.bincount((different >> np.uint64(38)).astype(np.int64), minlength=len(size))[size > 0]
-        rest = [batch.column(c).filter(kept) for c in ("own", "doc_id", "line_no", "node")]
+            keys = mix(keys * np.uint64(31) + values[:, k * BANDS:(k + 1) * BANDS])
+        n = np.bincount((different >> np.uint64(38)).astype(np.int64), minlength=len(row))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([*rest, pa.array(n, pa.int32()), pa.array(sketch.view(np.int64)), lists], ["own", "doc_id", "line_no", "node", "n", "sketch", "keys"])
+        yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(row)), pa.array(n, pa.int32()), lists], ["node", "n", "keys"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    def shingles(text: str) -> set[str]:
-        return {text[k:k + WIDTH] for k in range(max(1, len(text) - WIDTH + 1))}
+    def shingles(text: str, width: int) -> set[str]:
+        return {text[k:k + width] for k in range(max(1, len(text) - width + 1))}
 
     for batch in batches:
         keep = []
         for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-            x, y = shingles(x.lower()), shingles(y.lower())
+            x, y = x.lower(), y.lower()
+            width = WIDTH if min(len(x), len(y)) < LONG else LONG_WIDTH
+            x, y = shingles(x, width), shingles(y, width)
             both = len(x & y)
             keep.append(100 * both >= percent * (len(x) + len(y) - both))
         kept = pa.array(keep, pa.bool_())
@@ -110,14 +112,20 @@ def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataF
     so a repeated row keeps what the first one keeps; a null doc_id comes last.
     """
     own = F.xxhash64("doc_id", "text")
-    lines = (documents.select(own.alias("own"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", F.trim("line", F.lit(" \t\r"))).withColumn("node", F.xxhash64(F.lower("line"))))
-    places = stored(lines.mapInArrow(_signatures, "own long, doc_id long, line_no int, node long, n int, sketch long, keys array<long>"), "lines")
+    split = (documents.select(own.alias("own"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.split("text", "\n").alias("lines"))
+             .select("own", "doc_id", F.posexplode("lines").alias("line_no", "line")).withColumn("line", F.trim("line")))
+    # Trimming other characters than spaces is slow, and few lines need it.
+    other = F.col("line").startswith("\t") | F.col("line").startswith("\r") | F.col("line").endswith("\t") | F.col("line").endswith("\r")
+    lines = (split.withColumn("line", F.when(other, F.trim("line", F.lit(" \t\r"))).otherwise(F.col("line"))).where("line <> ''")
+             .withColumn("node", F.xxhash64(F.lower("line"))))
+    places = stored(lines.select("own", "doc_id", "line_no", "node"), "lines")
     first = F.min(F.struct("doc_id", "own", "line_no")).alias("first")
-    different = stored(places.groupBy("node").agg(first, F.count("*").alias("copies"), F.min("n").alias("n"), F.min("sketch").alias("sketch"), F.min("keys").alias("keys")), "different-lines")
-    keys = different.select("node", "n", "sketch", F.explode("keys").alias("key"))
+    different = stored(places.groupBy("node").agg(first, F.count("*").alias("copies")), "different-lines")
+    signatures = stored(lines.select("node", "line").mapInArrow(lambda batches: _signatures(batches, percent), "node long, n int, keys array<long>"), "signatures")
+    keys = signatures.select("node", "n", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("key")
-    postings = stored(keys.join(shared, "key", "left_semi").select("key", "node", "n", "sketch", F.lit(1).cast("long").alias("weight")), "line-keys")
+    postings = stored(keys.join(shared, "key", "left_semi").distinct().select("key", "node", "n", F.lit(1).cast("long").alias("weight")), "line-keys")
+    discard(signatures)
 
     def verify(pairs: DataFrame) -> DataFrame:
         bit = F.pmod("node", F.lit(FILTER_BITS))
@@ -129,10 +137,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataF
         return (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
                 .mapInArrow(lambda batches: _alike(batches, percent), "a long, b long"))
 
-    # Set sizes of alike lines differ by at most the threshold, and few slots of their signatures do.
-    other = "(sketch ^ sketch2)"
-    slots = f"bit_count(({other} | shiftrightunsigned({other}, 1)) & {0x5555555555555555})"
-    groups = linked_components(postings, f"100 * least(n, n2) + 100 >= {percent} * greatest(n, n2) AND {slots} <= {MOST_UNLIKE}", verify)
+    # Set sizes of alike lines differ by at most the threshold.
+    groups = linked_components(postings, f"100 * least(n, n2) + 100 >= {percent} * greatest(n, n2)", verify)
+    discard(postings)
     named = different.join(groups, "node", "left").withColumn("line_group", F.coalesce("component", "node"))
     keepers = named.where("component IS NOT NULL").groupBy("line_group").agg(F.min("first").alias("keeper"))
     repeated = (named.where("component IS NOT NULL OR copies > 1").join(keepers, "line_group", "left")
