@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter
 
-from vellum.llm.spelling_variants import group_variants
+from vellum.llm.common import stored
+from vellum.llm.spelling_variants import group_variants, near_words
 
 SCHEMA = "doc_id long, text string, word long, n string"  # clashing names must do no harm
 
@@ -44,3 +45,11 @@ def test_variants_equal_brute_force(spark):
 
 def test_variants_of_an_empty_table(spark):
     assert group_variants(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_table_of_words_is_collected_on_the_driver(spark):
+    words = stored(spark.createDataFrame([("apple", 9), ("aple", 3), ("apples", 4)], "word string, n long"), "few-words")
+    documents = spark.createDataFrame([(1, "apples apple apple aples " * 3, 1, "n")], SCHEMA)
+    for found, n in ((near_words(words), 2), (group_variants(documents), 3)):
+        assert found.count() == n
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

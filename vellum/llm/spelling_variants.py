@@ -76,10 +76,12 @@ def near_words(words: DataFrame) -> DataFrame:
     """All pairs ``a, b`` of different ``words(word, n)`` that one edit turns into each other, with ``n_a`` and ``n_b``.
 
     Each pair comes once, the shorter word first, and of equally long ones the smaller.
+    The joins of this module ask for a sort-merge join: Spark takes the keys for as small as
+    the words' compressed file, and would collect them all on the driver.
     """
     chunks = words.select(F.explode(_keys(0)).alias("key"), F.col("word").alias("a"), F.col("n").alias("n_a"))
     grams = words.select(F.explode(F.concat(_keys(0), _keys(1))).alias("key"), F.col("word").alias("b"), F.col("n").alias("n_b"))
-    return (chunks.join(grams, "key").where("(length(a) < length(b) OR (length(a) = length(b) AND a < b)) AND levenshtein(a, b, 1) = 1")
+    return (chunks.join(grams.hint("merge"), "key").where("(length(a) < length(b) OR (length(a) = length(b) AND a < b)) AND levenshtein(a, b, 1) = 1")
             .select("a", "b", "n_a", "n_b").distinct())
 
 
@@ -103,9 +105,9 @@ def group_variants(documents: DataFrame, least_length: int = LEAST_LENGTH, least
     roots = forms.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        roots = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if roots.where("moved").isEmpty():
             break
         roots = roots.drop("moved")
-    return (words.join(forms, "word", "left").join(roots.drop("moved"), "word", "left")
+    return (words.join(forms.hint("merge"), "word", "left").join(roots.drop("moved").hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"))
