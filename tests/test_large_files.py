@@ -1,12 +1,15 @@
 """One file with most rows, next to a listing that is too large to broadcast; the intake is made up here."""
 
+import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from vellum import jobs
 from vellum.plans import common, loaders
 from vellum.session import BROADCAST_BYTES_CONF
+from vellum.sinks import check_required
 from vellum.sources.intake import Intake
 
 HEADER = ["ID", "Start time", "Email", "Full Name"]
@@ -46,3 +49,10 @@ def test_the_rows_are_those_of_a_broadcast(spark, request):
     request.getfixturevalue("no_broadcast")
     assert sorted(map(str, loaders.registration_judged(intake_of(spark)).select(*columns).collect())) == small
     assert len(small) == 2100  # file 2 is listed twice
+
+
+def test_a_batch_is_judged_once_for_all_its_writes(spark, data_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(jobs, "check_required", lambda rows, table: read.extend(rows.inputFiles()) or check_required(rows, table))
+    assert jobs.append_silver_batch(spark, os.path.join(data_dir, "sf0.001")).first()["rows_written"] > 0
+    assert read and not any("landed_rows" in path for path in read)
