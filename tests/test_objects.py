@@ -11,6 +11,7 @@ from vellum.operators.sequence import fill_forward
 from vellum.plans.exports import competitor_metrics, dim_competitor, export_log, export_rows, social_metrics_daily
 from vellum.plans.load import load_files
 from vellum.session import scratch_path
+from vellum.sources import workbooks
 from vellum.sources.intake import Intake
 from vellum.sources.objects import as_landed, csv_rows, read_objects, workbook_rows
 from vellum.store import Store
@@ -126,3 +127,11 @@ def test_values_are_carried_across_partitions(spark):
     filled = fill_forward(spark.createDataFrame(own, "g string, k long, v string").repartition(5), "v", "k", ["g"], num_partitions=6)
     want = {(g, k, f"{g}{(k - 3) // 7 * 7 + 3}" if k >= 3 else None) for g, k, _ in own}
     assert {(r["g"], r["k"], r["v"]) for r in filled.collect()} == want
+
+
+def test_a_column_name_is_read_once_for_a_sheet(monkeypatch):
+    rows = [[f"a{k}", "", "<b> & c"] for k in range(200)]
+    read, column = [], workbooks._col_index
+    monkeypatch.setattr(workbooks, "_col_index", lambda letters: read.append(letters) or column(letters))
+    assert workbooks.read_first_sheet(workbooks._workbook_bytes(rows)) == rows
+    assert read == ["A", "B", "C"]
