@@ -10,7 +10,7 @@ from vellum.functions.classify import (derive_field, feedback_type_from_path, pr
                                        where_heard_category)
 from vellum.functions.parse import (normalize_gpa, parse_count, parse_number, parse_timestamp,
                                     python_float_text)
-from vellum.functions.text import clean_text
+from vellum.functions.text import clean_text, strip_ws
 
 
 def one_col(spark, values, fn, typ="string"):
@@ -99,3 +99,11 @@ def test_fingerprint_example(spark):
                                        python_float_text("m")), 256)).first()[0]
     assert got == "0ba1c4a4a416c1c56ecffc07c80f18c9d4cae5d2743a7587a294690b780db526"
     assert got == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_outer_white_space_goes_without_a_search_of_the_whole_text(spark):
+    spaces = ["", "\r\n", *map(chr, (0x09, 0x1C, 0x20, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x202F, 0x3000))]
+    texts = [(a + text + b, text) for a in spaces for b in spaces for text in ("", "x", "x" + chr(0xA0) + "y", chr(0x200B))]
+    found = spark.createDataFrame(texts, "cell string, expected string").withColumn("got", strip_ws("cell"))
+    assert found.where("got <> expected").count() == 0
+    assert "regexp" not in found._jdf.queryExecution().analyzed().toString().lower()
