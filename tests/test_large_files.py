@@ -56,3 +56,8 @@ def test_a_batch_is_judged_once_for_all_its_writes(spark, data_dir, monkeypatch)
     monkeypatch.setattr(jobs, "check_required", lambda rows, table: read.extend(rows.inputFiles()) or check_required(rows, table))
     assert jobs.append_silver_batch(spark, os.path.join(data_dir, "sf0.001")).first()["rows_written"] > 0
     assert read and not any("landed_rows" in path for path in read)
+
+
+def test_a_cohort_that_nothing_reads_needs_no_pass_over_the_rows(spark):
+    firsts = jobs._identity_firsts(loaders.registration_judged(intake_of(spark)))
+    assert firsts._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 2000") == 1
