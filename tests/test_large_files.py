@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vellum import jobs
 from vellum.plans import common, loaders
-from vellum.session import BROADCAST_BYTES_CONF
+from vellum.session import BROADCAST_BYTES_CONF, write_once
 from vellum.sinks import check_required
 from vellum.sources.intake import Intake
 
@@ -61,3 +61,20 @@ def test_a_batch_is_judged_once_for_all_its_writes(spark, data_dir, monkeypatch)
 def test_a_cohort_that_nothing_reads_needs_no_pass_over_the_rows(spark):
     firsts = jobs._identity_firsts(loaders.registration_judged(intake_of(spark)))
     assert firsts._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 2000") == 1
+
+
+@pytest.mark.parametrize(("query", "parsed"), [
+    ("admin_learner_view", ["accepted-activity", "accepted-feedback", "accepted-scores", "restricted-accepted"]),
+])
+def test_each_loader_parses_its_rows_once_for_a_report(spark, data_dir, monkeypatch, query, parsed):
+    stored = []
+
+    def record(rows, name):
+        if any("landed_rows" in path for path in rows.inputFiles()):
+            stored.append(name)
+        return write_once(rows, name)
+
+    monkeypatch.setattr(jobs, "write_once", record)
+    result = getattr(jobs, query)(spark, os.path.join(data_dir, "sf0.001"))
+    assert sorted(stored) == parsed
+    assert not any("landed_rows" in path for path in result.inputFiles())
