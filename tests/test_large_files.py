@@ -65,6 +65,7 @@ def test_a_cohort_that_nothing_reads_needs_no_pass_over_the_rows(spark):
 
 @pytest.mark.parametrize(("query", "parsed"), [
     ("admin_learner_view", ["accepted-activity", "accepted-feedback", "accepted-scores", "restricted-accepted"]),
+    ("board_kpis", ["accepted-scores", "restricted-accepted"]),
 ])
 def test_each_loader_parses_its_rows_once_for_a_report(spark, data_dir, monkeypatch, query, parsed):
     stored = []
