@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vellum import jobs
-from vellum.plans import common, loaders
+from vellum.plans import common, load, loaders
 from vellum.session import BROADCAST_BYTES_CONF, write_once
 from vellum.sinks import check_required
 from vellum.sources.intake import Intake
@@ -66,6 +66,7 @@ def test_a_cohort_that_nothing_reads_needs_no_pass_over_the_rows(spark):
 @pytest.mark.parametrize(("query", "parsed"), [
     ("admin_learner_view", ["accepted-activity", "accepted-feedback", "accepted-scores", "restricted-accepted"]),
     ("board_kpis", ["accepted-scores", "restricted-accepted"]),
+    ("fact_scores", ["accepted-scores", "restricted-identities"]),
 ])
 def test_each_loader_parses_its_rows_once_for_a_report(spark, data_dir, monkeypatch, query, parsed):
     stored = []
@@ -79,3 +80,15 @@ def test_each_loader_parses_its_rows_once_for_a_report(spark, data_dir, monkeypa
     result = getattr(jobs, query)(spark, os.path.join(data_dir, "sf0.001"))
     assert sorted(stored) == parsed
     assert not any("landed_rows" in path for path in result.inputFiles())
+
+
+def test_learners_are_looked_up_in_a_stored_identity_map(spark, data_dir):
+    result = jobs.resolve_learner(spark, os.path.join(data_dir, "sf0.001"))
+    assert any("restricted-identities" in path for path in result.inputFiles())
+
+
+def test_a_load_judges_one_large_file_in_several_tasks(spark, no_broadcast):
+    judged = load.judge(intake_of(spark), datetime(2025, 6, 1), ["registrations"])["registrations"]
+    parts = judged.where("file_id = 1").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in parts) == 1900
+    assert max(r["count"] for r in parts) < 1000
