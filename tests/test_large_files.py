@@ -1,6 +1,7 @@
 """One file with most rows, next to a listing that is too large to broadcast; the intake is made up here."""
 
 import os
+from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
@@ -24,10 +25,9 @@ def intake_of(spark) -> Intake:
     return Intake(spark, "unused").with_tables(files=files, rows=rows)
 
 
-@pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    settings = {BROADCAST_BYTES_CONF: "0", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    monkeypatch.setattr(common, "PIECE_ROWS", 100, raising=False)
+@contextmanager
+def broadcasts_up_to(spark, size: int):
+    settings = {BROADCAST_BYTES_CONF: str(size), "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -36,6 +36,20 @@ def no_broadcast(spark, monkeypatch):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(common, "PIECE_ROWS", 100, raising=False)
+    with broadcasts_up_to(spark, 0):
+        yield
+
+
+@pytest.fixture
+def broadcast_of_ids(spark):
+    """The listing is too large to broadcast, a number or two of each file aren't."""
+    with broadcasts_up_to(spark, 300):
+        yield
+
+
 def test_rows_of_one_file_are_spread_over_tasks(spark, no_broadcast):
     judged = loaders.registration_judged(intake_of(spark))
     tasks = judged.where("file_id = 1").groupBy(F.spark_partition_id()).count().collect()
@@ -92,3 +106,35 @@ def test_a_load_judges_one_large_file_in_several_tasks(spark, no_broadcast):
     parts = judged.where("file_id = 1").groupBy(F.input_file_name()).count().collect()
     assert sum(r["count"] for r in parts) == 1900
     assert max(r["count"] for r in parts) < 1000
+
+
+class Judged(Exception):
+    """Ends a query as soon as its first rows are judged."""
+
+
+@pytest.mark.parametrize("query", [
+    "quarantine_rows",
+])
+def test_more_rows_are_judged_by_more_tasks(spark, data_dir, no_broadcast, monkeypatch, query):
+    monkeypatch.setattr(common, "PIECE_ROWS", 2)
+    monkeypatch.setattr(common, "TASK_ROWS", 10, raising=False)
+    parts = []
+
+    def measure(rows, name):
+        if not name.startswith("judged"):
+            return write_once(rows, name)
+        parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        raise Judged
+
+    monkeypatch.setattr(load, "write_once", measure)
+    monkeypatch.setattr(jobs, "write_once", measure)
+    with pytest.raises(Exception, match="Judged") if query == "stream_ingest_files" else pytest.raises(Judged):
+        getattr(jobs, query)(spark, os.path.join(data_dir, "sf0.001"))
+    assert max(parts) < sum(parts) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_rows_are_those_of_a_broadcast_with_ids_alone(spark, request):
+    columns = [*loaders.REGISTRATION_COLUMNS, "accepted", "reason"]
+    small = sorted(map(str, loaders.registration_judged(intake_of(spark)).select(*columns).collect()))
+    request.getfixturevalue("broadcast_of_ids")
+    assert sorted(map(str, loaders.registration_judged(intake_of(spark)).select(*columns).collect())) == small
