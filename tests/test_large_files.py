@@ -115,6 +115,7 @@ class Judged(Exception):
 @pytest.mark.parametrize("query", [
     "quarantine_rows",
     "table_census",
+    "pii_leak_scan",
 ])
 def test_more_rows_are_judged_by_more_tasks(spark, data_dir, no_broadcast, monkeypatch, query):
     monkeypatch.setattr(common, "PIECE_ROWS", 2)
