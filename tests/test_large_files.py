@@ -117,6 +117,7 @@ class Judged(Exception):
     "table_census",
     "pii_leak_scan",
     "stream_ingest_files",
+    "load_new_files",
 ])
 def test_more_rows_are_judged_by_more_tasks(spark, data_dir, no_broadcast, monkeypatch, query):
     monkeypatch.setattr(common, "PIECE_ROWS", 2)
