@@ -118,6 +118,7 @@ class Judged(Exception):
     "pii_leak_scan",
     "stream_ingest_files",
     "load_new_files",
+    "reload_corrected_files",
 ])
 def test_more_rows_are_judged_by_more_tasks(spark, data_dir, no_broadcast, monkeypatch, query):
     monkeypatch.setattr(common, "PIECE_ROWS", 2)
