@@ -120,6 +120,7 @@ class Judged(Exception):
     "load_new_files",
     "reload_corrected_files",
     "write_run_log",
+    "ingest_from_events",
 ])
 def test_more_rows_are_judged_by_more_tasks(spark, data_dir, no_broadcast, monkeypatch, query):
     monkeypatch.setattr(common, "PIECE_ROWS", 2)
