@@ -145,3 +145,14 @@ def test_the_rows_are_those_of_a_broadcast_with_ids_alone(spark, request):
     small = sorted(map(str, loaders.registration_judged(intake_of(spark)).select(*columns).collect()))
     request.getfixturevalue("broadcast_of_ids")
     assert sorted(map(str, loaders.registration_judged(intake_of(spark)).select(*columns).collect())) == small
+
+
+@pytest.mark.parametrize("rows_of", [
+    pytest.param(lambda it: jobs._identifier_rows(it, datetime(2025, 6, 1)), id="identifiers"),
+    pytest.param(lambda it: jobs._identity_firsts(loaders.registration_judged(it)), id="identities"),
+    pytest.param(lambda it: jobs._registrations(it), id="registrations"),
+    pytest.param(lambda it: loaders.scores_judged(it), id="scores"),
+])
+def test_rows_of_other_files_are_left_out_before_a_shuffle(spark, broadcast_of_ids, rows_of):
+    plan = rows_of(intake_of(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan
