@@ -156,3 +156,10 @@ def test_the_rows_are_those_of_a_broadcast_with_ids_alone(spark, request):
 def test_rows_of_other_files_are_left_out_before_a_shuffle(spark, broadcast_of_ids, rows_of):
     plan = rows_of(intake_of(spark))._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi, BuildRight" in plan
+
+
+def test_cohort_months_need_no_shuffle_of_the_rows(spark, broadcast_of_ids):
+    it = intake_of(spark)
+    starts = loaders.start_times(it, loaders.registration_layout(it))
+    assert "hashpartitioning" not in starts._jdf.queryExecution().executedPlan().toString()
+    assert starts.count() == 2100  # file 2 is listed twice
