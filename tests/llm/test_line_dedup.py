@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from vellum.llm import line_dedup
 from vellum.llm.line_dedup import LONG, LONG_WIDTH, WIDTH, remove_repeated_lines
 
 
@@ -38,3 +41,44 @@ def test_a_group_of_copies_keeps_its_first_line_only(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_half_alike_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
+    dice = random.Random(6)
+    common = "".join(dice.choices("abcdefgh ", k=150))
+    lines = [common + "".join(dice.choices("ijklmnop ", k=50)) for _ in range(300)]
+    pairs, find = [], line_dedup.linked_components
+
+    def counted(postings, may_link, verify):
+        def count(candidates):
+            pairs.append(candidates.count())
+            return verify(candidates)
+        return find(postings, may_link, count)
+
+    monkeypatch.setattr(line_dedup, "linked_components", counted)
+    rows = list(enumerate(lines))
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == lines
+    assert sum(pairs) < len(lines)
+
+
+def test_no_alike_pair_is_ruled_out_by_its_sketches():
+    dice = random.Random(7)
+    rows, texts = [], []
+    for k in range(2000):
+        line = "".join(dice.choices("abcdefghij é", k=3 + k % 400))
+        at = dice.randrange(len(line))
+        texts += [line, line[:at] + "xyz"[:k % 4] + line[at + k % 3:] or "x"]
+    batch = pa.record_batch({"node": pa.array(range(len(texts)), pa.int64()), "line": texts})
+    for part in line_dedup._sketches(iter([batch]), 80):
+        rows += part.to_pylist()
+    of = {(r["node"], r["kind"]): r for r in rows}
+    checked = 0
+    for k in range(0, len(texts), 2):
+        for kind in (0, 1):
+            x, y = of.get((k, kind)), of.get((k + 1, kind))
+            if x and y and alike(texts[k], texts[k + 1]):
+                bits = sum(((x[c] ^ y[c]) & (1 << 64) - 1).bit_count() for c in x if c.startswith("bits"))
+                assert 180 * bits <= 20 * (x["room"] + y["room"])
+                checked += 1
+    assert checked > 1000
